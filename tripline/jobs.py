@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import lookups, quality, reports
+from tripline.operators import audit, lookups, quality, reports
 from tripline.session import scratch_dir
+from tripline.sources import landed
 from tripline.sources.tables import read_table, write_parquet
 from tripline.trips import TRIP_COLUMNS
 
+# Landing and staging roots of the standard layout.
+LANDING_ROOT = "file:///data/landing"
+STAGING_ROOT = "file:///data/staging"
+
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trip_records")
@@ -177,3 +182,74 @@ def file_month_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_amounts(spark: SparkSession, root: str) -> DataFrame:
     return quality.negative_amounts(_trips(spark, root))
+
+
+# Landed files
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "raw_files")
+
+
+def _profile(spark: SparkSession, root: str) -> DataFrame:
+    return landed.parquet_footer_profile(_files(spark, root))
+
+
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return landed.file_inventory(_files(spark, root))
+
+
+def parquet_footer_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _profile(spark, root).select(
+        "path", "file_name", "ok", "num_rows", "num_columns", "num_row_groups", "created_by", "footer_bytes"
+    )
+
+
+def parquet_leaf_schema(spark: SparkSession, root: str) -> DataFrame:
+    return audit.parquet_leaf_schema(_profile(spark, root))
+
+
+def corrupt_files(spark: SparkSession, root: str) -> DataFrame:
+    return audit.corrupt_files(_profile(spark, root))
+
+
+def schema_all_fields(spark: SparkSession, root: str) -> DataFrame:
+    return audit.schema_all_fields(_profile(spark, root))
+
+
+def schema_common_fields(spark: SparkSession, root: str) -> DataFrame:
+    return audit.schema_common_fields(_profile(spark, root))
+
+
+def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
+    return audit.schema_drift_fields(_profile(spark, root))
+
+
+def column_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.column_drift_summary(_profile(spark, root))
+
+
+def miscased_columns(spark: SparkSession, root: str) -> DataFrame:
+    return audit.miscased_columns(spark, _profile(spark, root), TRIP_COLUMNS)
+
+
+def schema_drift_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return audit.schema_drift_timeline(_profile(spark, root))
+
+
+def raw_zone_month_rows(spark: SparkSession, root: str) -> DataFrame:
+    return audit.raw_zone_month_rows(_profile(spark, root))
+
+
+def identical_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    return audit.identical_raw_files(_files(spark, root))
+
+
+def staging_path_map(spark: SparkSession, root: str) -> DataFrame:
+    return audit.staging_path_map(_profile(spark, root), LANDING_ROOT, STAGING_ROOT)
+
+
+def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    files = _files(spark, root)
+    decoded = landed.decoded_row_counts(files.where(landed.framed_as_parquet("content")))
+    return audit.row_count_reconciliation(landed.parquet_footer_profile(files), decoded)
