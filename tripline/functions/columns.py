@@ -49,8 +49,8 @@ def file_name(path: str | Column) -> Column:
 
 
 def strip_unicode_space(c: str | Column) -> Column:
-    """Strip surrounding Unicode white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^[\s\p{Z}\x{85}\x{FEFF}]+|[\s\p{Z}\x{85}\x{FEFF}]+$", "")
+    """Strip surrounding Unicode white space (tabs, newlines, no-break spaces), as ``str.strip`` does."""
+    return F.regexp_replace(_col(c), r"^[\s\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x{1C}-\x{1F}\x{85}\p{Z}]+$", "")
 
 
 def landing_path(root: str, link: str | Column) -> Column:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import audit, lookups, quality, reports
-from tripline.session import scratch_dir
+from tripline.operators import audit, crawl, links, lookups, quality, reports, transfers
+from tripline.plans import discovery, staging
+from tripline.session import checkpointed, scratch_dir
 from tripline.sources import landed
 from tripline.sources.tables import read_table, write_parquet
 from tripline.trips import TRIP_COLUMNS
@@ -20,6 +21,11 @@ from tripline.trips import TRIP_COLUMNS
 # Landing and staging roots of the standard layout.
 LANDING_ROOT = "file:///data/landing"
 STAGING_ROOT = "file:///data/staging"
+# Folder new downloads are planned into.
+NEXT_LANDING_FOLDER = "/data/landing/next"
+# Months of the high-volume trip series.
+SERIES_FIRST_MONTH = "2021-01"
+SERIES_LAST_MONTH = "2024-12"
 
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +171,7 @@ def trip_validation(spark: SparkSession, root: str, target: str | None = None) -
     evaluation of the rules.
     """
     target = target or scratch_dir(spark, "trip-validation")
-    validated = quality.validate_trips(_trips(spark, root), _zones(spark, root)).checkpoint(eager=True)
+    validated = checkpointed(quality.validate_trips(_trips(spark, root), _zones(spark, root)))
     write_parquet(quality.clean_rows(validated), f"{target}/clean")
     write_parquet(quality.quarantine(validated), f"{target}/quarantine")
     write_parquet(quality.rule_counts(validated).coalesce(1), f"{target}/rule_counts")
@@ -253,3 +259,129 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     decoded = landed.decoded_row_counts(files.where(landed.framed_as_parquet("content")))
     return audit.row_count_reconciliation(landed.parquet_footer_profile(files), decoded)
+
+
+# Staging and the main job
+
+
+def stage_directory(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stage every readable landed entry; unreadable ones are skipped and written to ``skipped``."""
+    work = work or scratch_dir(spark, "stage-directory")
+    staged, skipped = staging.stage_directory(
+        spark, _files(spark, root), f"{work}/staged", copy_root=f"{work}/landed", skip_unreadable=True
+    )
+    write_parquet(skipped, f"{work}/skipped")
+    return staged
+
+
+def stage_file(spark: SparkSession, root: str, path: str | None = None, work: str | None = None) -> DataFrame:
+    """Stage one landed entry (by default the first readable one by path) to its own target."""
+    work = work or scratch_dir(spark, "stage-file")
+    files = _files(spark, root)
+    if path is None:
+        ok = landed.parquet_footer_profile(files).where("ok").agg({"path": "min"}).first()
+        path = ok[0]
+    return staging.stage_file(spark, files, path, f"{work}/staged", copy_root=f"{work}/landed")
+
+
+def raw_to_daily_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Main job: stage every readable landed file, reread the staged table, write and return the daily report."""
+    work = work or scratch_dir(spark, "raw-to-daily-report")
+    staged, skipped = staging.stage_directory(
+        spark, _files(spark, root), f"{work}/staged", copy_root=f"{work}/landed", skip_unreadable=True
+    )
+    write_parquet(skipped, f"{work}/skipped")
+    write_parquet(reports.daily_totals(staging.read_staged(spark, f"{work}/staged")).coalesce(1), f"{work}/daily_totals")
+    return reports.sort_by_date(spark.read.parquet(f"{work}/daily_totals"))
+
+
+# Catalogue pages and links
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "catalogue_pages")
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "transfer_log")
+
+
+def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.extract_links(_pages(spark, root))
+
+
+def dataset_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.dataset_links(links.extract_links(_pages(spark, root)))
+
+
+def dataset_link_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return links.dataset_link_catalogue(links.extract_links(_pages(spark, root)))
+
+
+def landing_plan(spark: SparkSession, root: str, landing_folder: str = NEXT_LANDING_FOLDER) -> DataFrame:
+    return links.landing_plan(links.dataset_links(links.extract_links(_pages(spark, root))), landing_folder)
+
+
+def failed_page_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.failed_page_fetches(_pages(spark, root))
+
+
+def latest_page_fetches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Latest fetch per url, kept as the current page table (written, replacing any older copy)."""
+    target = target or scratch_dir(spark, "current-pages")
+    write_parquet(crawl.latest_page_fetches(_pages(spark, root)), target, mode="overwrite")
+    return spark.read.parquet(target)
+
+
+def reachable_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.reachable_pages(_pages(spark, root))
+
+
+def monthly_landing_status(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.monthly_landing_status(
+        spark, _pages(spark, root), _log(spark, root), _files(spark, root), SERIES_FIRST_MONTH, SERIES_LAST_MONTH
+    )
+
+
+def inventory_counts(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.inventory_counts(_pages(spark, root), _log(spark, root), _files(spark, root))
+
+
+def discover_ingest_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Discovery job: links, manifest, transfer status, failures, footer profile and corrupt list are
+    written under ``work``; the field comparison of the landed files is returned.
+
+    Links that did not land are reported in ``failures`` rather than raised, so
+    the audit of what did land is still produced.
+    """
+    work = work or scratch_dir(spark, "discover-ingest-audit")
+    result = discovery.discover_ingest_audit(
+        _pages(spark, root), _log(spark, root), _files(spark, root), NEXT_LANDING_FOLDER, fail_on_transfer_error=False
+    )
+    write_parquet(result.links, f"{work}/links")
+    write_parquet(result.manifest, f"{work}/manifest")
+    write_parquet(result.transfer_status, f"{work}/transfer_status")
+    write_parquet(result.failures, f"{work}/failures")
+    write_parquet(result.profile.drop("fields"), f"{work}/footer_profile")
+    write_parquet(result.corrupt, f"{work}/corrupt")
+    write_parquet(result.fields, f"{work}/fields")
+    return spark.read.parquet(f"{work}/fields")
+
+
+# Transfer log
+
+
+def ingest_failures(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.ingest_failures(_log(spark, root))
+
+
+def transfer_retries(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.transfer_retries(_log(spark, root))
+
+
+def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.resume_list(_log(spark, root))
+
+
+def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.landing_reconciliation(_log(spark, root), landed.parquet_footer_profile(_files(spark, root)))
