@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import audit, crawl, links, lookups, quality, reports, transfers
+from tripline.operators import audit, crawl, links, lookups, model, quality, reports, sketches, transfers
 from tripline.plans import discovery, staging
 from tripline.session import checkpointed, scratch_dir
 from tripline.sources import landed
@@ -385,3 +385,33 @@ def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return transfers.landing_reconciliation(_log(spark, root), landed.parquet_footer_profile(_files(spark, root)))
+
+
+# Approximate reports and the fare model
+
+
+def approx_trip_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.trip_time_quantiles(_trips(spark, root))
+
+
+def approx_distinct_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.distinct_od_pairs(_trips(spark, root))
+
+
+def approx_heavy_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_pickup_zones(_trips(spark, root))
+
+
+def approx_active_zones(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.active_zones(_trips(spark, root))
+
+
+def approx_median_fare_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.median_fare_by_zone(_trips(spark, root))
+
+
+def fare_linear_model(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per-licensee fare model, saved as a table and read back."""
+    target = target or scratch_dir(spark, "fare-model")
+    write_parquet(model.fare_linear_model(_trips(spark, root)).coalesce(1), target)
+    return spark.read.parquet(target)
