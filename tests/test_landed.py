@@ -174,3 +174,19 @@ def test_try_cast_turns_bad_values_into_null(spark):
     df = spark.createDataFrame([(" 12 ",), ("abc",), ("12.7",)], "PULocationID string")
     got = [r.PULocationID for r in conform_schema(df, TRIP_SCHEMA).collect()]
     assert got == [12, None, None]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "sf0.1"])
+def test_one_scan_per_footer_schema(spark, tables, table_set):
+    folder = tables(table_set)
+    files = spark.read.parquet(folder + "/raw_files.parquet")
+    profile = landed.parquet_footer_profile(files)
+    plan = staging.plan_inputs(files, profile, copy_root=None, skip_unreadable=True)
+    schemas = set()
+    for e in raw_entries(folder):
+        m = footer(e["content"])
+        if m is not None:
+            s = m.schema
+            schemas.add(tuple((s.column(i).path, s.column(i).physical_type, str(s.column(i).logical_type)) for i in range(len(s))))
+    assert len(plan.groups) == len(schemas)
+    assert sum(len(paths) for _, paths in plan.groups) == sum(1 for e in raw_entries(folder) if footer(e["content"]))

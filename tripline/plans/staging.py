@@ -98,24 +98,27 @@ def conform_trips(df: DataFrame, strict: bool = False) -> DataFrame:
     return conform_schema(df, TRIP_SCHEMA, strict=strict, only_contract=True, keep=[SOURCE_PATH])
 
 
-def _scan_group(spark: SparkSession, paths: list[str], locations: DataFrame | None) -> DataFrame:
+def _copy_names(locations: DataFrame) -> DataFrame:
+    """Copy file name to source path; one row per file, broadcast when its size is proven small."""
+    return bounded_broadcast(
+        locations.select(F.col("path").alias(SOURCE_PATH), F.substring_index("copy_path", "/", -1).alias("_copy_name")),
+        max_rows=5_000_000,
+    )
+
+
+def _scan_group(spark: SparkSession, paths: list[str], names: DataFrame | None) -> DataFrame:
     raw = spark.read.parquet(*paths)
-    if locations is None:
+    if names is None:
         tagged = raw.withColumn(SOURCE_PATH, F.col("_metadata.file_path"))
     else:
-        names = bounded_broadcast(
-            locations.select(
-                F.col("path").alias(SOURCE_PATH), F.substring_index("copy_path", "/", -1).alias("_copy_name")
-            ),
-            max_rows=5_000_000,
-        )
         tagged = raw.withColumn("_copy_name", F.col("_metadata.file_name")).join(names, "_copy_name").drop("_copy_name")
     return conform_trips(tagged)
 
 
 def staged_rows(spark: SparkSession, plan: StagingInput) -> DataFrame:
     """The conformed union of every schema group (lazy)."""
-    parts = [_scan_group(spark, paths, plan.locations) for _, paths in plan.groups]
+    names = _copy_names(plan.locations) if plan.locations is not None and plan.groups else None
+    parts = [_scan_group(spark, paths, names) for _, paths in plan.groups]
     if not parts:
         return spark.createDataFrame([], staged_schema(SOURCE_PATH))
     out = parts[0]

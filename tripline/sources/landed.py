@@ -142,7 +142,7 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     created_by=meta.created_by or None,
                     format_version=str(meta.format_version),
                     footer_bytes=flen,
-                    schema_key=hashlib.sha1(str(schema).encode("utf-8")).hexdigest(),
+                    schema_key=schema_key(schema),
                     fields=fields,
                 )
             except Exception as exc:  # any decoding failure marks the entry unreadable
@@ -155,6 +155,21 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def schema_key(schema) -> str:
+    """Digest of a footer schema: each leaf's path, physical and logical type, and levels, in order.
+
+    Files with equal keys are read by Spark with the same schema, so they can share one scan.
+    """
+    parts = []
+    for i in range(len(schema)):
+        col = schema.column(i)
+        parts.append(
+            f"{col.path}|{col.physical_type}|{col.logical_type}|{col.converted_type}"
+            f"|{col.max_definition_level}|{col.max_repetition_level}"
+        )
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+
+
 def _arrow_profile_schema() -> pa.Schema:
     field = pa.struct(
         [
