@@ -190,3 +190,19 @@ def test_one_scan_per_footer_schema(spark, tables, table_set):
             schemas.add(tuple((s.column(i).path, s.column(i).physical_type, str(s.column(i).logical_type)) for i in range(len(s))))
     assert len(plan.groups) == len(schemas)
     assert sum(len(paths) for _, paths in plan.groups) == sum(1 for e in raw_entries(folder) if footer(e["content"]))
+
+
+def test_profile_from_storage_equals_profile_from_content(spark, tables, tmp_path):
+    import os
+
+    entries = raw_entries(tables("sf0.1"))
+    for i, e in enumerate(entries):
+        # Names keep a space and a percent sign to exercise path decoding.
+        (tmp_path / f"e {i}%_{e['path'].rsplit('/', 1)[-1]}").write_bytes(e["content"])
+    with_bytes = landed.binary_file_listing(spark, str(tmp_path))
+    without = landed.binary_file_listing(spark, str(tmp_path), with_content=False)
+    cols = ["file_name", "ok", "num_rows", "num_columns", "num_row_groups", "footer_bytes", "schema_key"]
+    a = sorted(tuple(r) for r in landed.parquet_footer_profile(with_bytes).select(*cols).collect())
+    b = sorted(tuple(r) for r in landed.parquet_footer_profile(without).select(*cols).collect())
+    assert len(a) == len([n for n in os.listdir(tmp_path) if os.path.getsize(tmp_path / n) > 0])
+    assert a == b

@@ -10,10 +10,11 @@ session's ``spark.checkpoint.dir`` and return the table read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.operators import audit, crawl, links, lookups, model, quality, reports, sketches, transfers
 from tripline.plans import discovery, staging
-from tripline.session import checkpointed, scratch_dir
+from tripline.session import scratch_dir
 from tripline.sources import landed
 from tripline.sources.tables import read_table, write_parquet
 from tripline.trips import TRIP_COLUMNS
@@ -165,17 +166,16 @@ def dedupe_trips(spark: SparkSession, root: str, target: str | None = None) -> D
 
 
 def trip_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Validate every trip row; write the clean table, the quarantine and per-rule counts; return the quarantine.
+    """Validate every trip row; write clean and quarantined rows in one pass, then per-rule counts.
 
-    The validated rows are checkpointed once so the three outputs share one
-    evaluation of the rules.
+    Returns the quarantine. Rule counts are computed from the quarantine
+    partition alone (clean rows fail no rule), so the trips are read once.
     """
     target = target or scratch_dir(spark, "trip-validation")
-    validated = checkpointed(quality.validate_trips(_trips(spark, root), _zones(spark, root)))
-    write_parquet(quality.clean_rows(validated), f"{target}/clean")
-    write_parquet(quality.quarantine(validated), f"{target}/quarantine")
-    write_parquet(quality.rule_counts(validated).coalesce(1), f"{target}/rule_counts")
-    return spark.read.parquet(f"{target}/quarantine")
+    quality.write_validated(quality.validate_trips(_trips(spark, root), _zones(spark, root)), f"{target}/rows")
+    quarantined = spark.read.parquet(f"{target}/rows").where(F.col("quarantined")).drop("quarantined")
+    write_parquet(quality.rule_counts(quarantined).coalesce(1), f"{target}/rule_counts")
+    return quarantined
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:

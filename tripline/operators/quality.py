@@ -71,6 +71,16 @@ def validate_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return t.select(*[F.col(f"`{c}`") for c in cols], reasons.alias("reasons"))
 
 
+def write_validated(validated: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    """Write every validated row once, partitioned by ``quarantined``; one pass over the trips.
+
+    ``<target>/quarantined=false`` is the clean table and ``<target>/quarantined=true``
+    the quarantine with its reasons. Readers prune to one side by the partition.
+    """
+    flagged = validated.withColumn("quarantined", F.size("reasons") > 0)
+    flagged.write.mode(mode).partitionBy("quarantined").parquet(target)
+
+
 def quarantine(validated: DataFrame) -> DataFrame:
     """Rows failing at least one rule, with their reasons."""
     return validated.where(F.size("reasons") > 0)

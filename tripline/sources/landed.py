@@ -55,13 +55,19 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def binary_file_listing(spark, folder: str, glob: str | None = None) -> DataFrame:
-    """A file table read from a folder with Spark's ``binaryFile`` source."""
+def binary_file_listing(spark, folder: str, glob: str | None = None, with_content: bool = True) -> DataFrame:
+    """A file table read from a folder with Spark's ``binaryFile`` source.
+
+    Without ``with_content`` the listing carries no bytes: Spark then reads
+    only file metadata, and ``parquet_footer_profile`` fetches each file's tail
+    from storage instead.
+    """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(folder)
-    return df.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    cols = ["path", F.col("modificationTime").alias("modified_at"), "length"]
+    return df.select(*cols, "content") if with_content else df.select(*cols)
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
@@ -197,6 +203,57 @@ def _arrow_profile_schema() -> pa.Schema:
     )
 
 
+def storage_path(path: str) -> str:
+    """A listing path as a URI PyArrow's filesystem layer opens.
+
+    ``file:/x`` becomes ``file:///x``, ``s3a://`` becomes ``s3://``, and the path
+    is percent-encoded exactly once whether or not the listing encoded it.
+    """
+    from urllib.parse import quote, unquote
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:") :]
+    if path.startswith("s3a://") or path.startswith("s3n://"):
+        path = "s3://" + path[6:]
+    scheme, sep, rest = path.partition("://")
+    if not sep:
+        return "file://" + quote(unquote(path), safe="/")
+    return f"{scheme}{sep}{quote(unquote(rest), safe='/')}"
+
+
+def _read_tails(batches: Iterator[pa.RecordBatch], first_read: int = 64 << 10) -> Iterator[pa.RecordBatch]:
+    """Per listed file: fetch the head magic and the footer from storage, as ``footer_slices`` would."""
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        lengths, footers = [], []
+        for path in batch.column("path").to_pylist():
+            flen, footer = None, None
+            try:
+                filesystem, p = pafs.FileSystem.from_uri(storage_path(path))
+                with filesystem.open_input_file(p) as f:
+                    size = f.size()
+                    if size >= 12 and f.read_at(4, 0) == MAGIC:
+                        tail = f.read_at(min(size, first_read), size - min(size, first_read))
+                        if tail[-4:] == MAGIC:
+                            flen = struct.unpack("<I", tail[-8:-4])[0]
+                            if 0 < flen <= size - 12:
+                                footer = tail[-8 - flen : -8] if flen + 8 <= len(tail) else f.read_at(flen, size - 8 - flen)
+            except Exception:  # an entry that cannot be opened or read is unreadable
+                flen, footer = None, None
+            lengths.append(flen)
+            footers.append(footer)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), batch.column("length"), batch.column("modified_at"),
+             pa.array(lengths, pa.int64()), pa.array(footers, pa.binary())],
+            names=["path", "length", "modified_at", "footer_length", "footer"],
+        )
+
+
+def _profile_from_storage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _profile_batches(_read_tails(batches))
+
+
 def parquet_footer_profile(files: DataFrame) -> DataFrame:
     """One row per entry: readable or not, and the footer's counts, writer, length and leaf fields.
 
@@ -204,12 +261,18 @@ def parquet_footer_profile(files: DataFrame) -> DataFrame:
     data pages are not read. The result also carries ``file_name``, ``length``
     and ``modified_at`` from the file table, and a ``schema_key`` that is equal
     for files whose footers declare the same schema.
+
+    With a ``content`` column the footer is sliced from it in the JVM; without
+    one, each executor reads just the head magic and the footer from storage.
     """
-    slices = footer_slices(files)
+    if "content" in files.columns:
+        slices, fn = footer_slices(files), _profile_batches
+    else:
+        slices, fn = files.select("path", "length", "modified_at"), _profile_from_storage
     out = T.StructType(
         [PROFILE_SCHEMA["path"], slices.schema["length"], slices.schema["modified_at"]] + PROFILE_SCHEMA.fields[1:]
     )
-    profile = slices.mapInArrow(_profile_batches, out)
+    profile = slices.mapInArrow(fn, out)
     return profile.select(
         "path",
         file_name("path").alias("file_name"),
