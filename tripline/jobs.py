@@ -173,7 +173,8 @@ def trip_validation(spark: SparkSession, root: str, target: str | None = None) -
     """
     target = target or scratch_dir(spark, "trip-validation")
     quality.write_validated(quality.validate_trips(_trips(spark, root), _zones(spark, root)), f"{target}/rows")
-    quarantined = spark.read.parquet(f"{target}/rows").where(F.col("quarantined")).drop("quarantined")
+    rows = spark.read.parquet(f"{target}/rows")
+    quarantined = rows.where(F.col("quarantined").cast("string") == "true").drop("quarantined")
     write_parquet(quality.rule_counts(quarantined).coalesce(1), f"{target}/rule_counts")
     return quarantined
 
