@@ -206,3 +206,24 @@ def test_profile_from_storage_equals_profile_from_content(spark, tables, tmp_pat
     b = sorted(tuple(r) for r in landed.parquet_footer_profile(without).select(*cols).collect())
     assert len(a) == len([n for n in os.listdir(tmp_path) if os.path.getsize(tmp_path / n) > 0])
     assert a == b
+
+
+@pytest.mark.parametrize("table_set", SETS)
+def test_staging_scan_groups_and_staged_location_stats(spark, tables, table_set):
+    folder = tables(table_set)
+    groups = {}
+    for e in raw_entries(folder):
+        m = footer(e["content"])
+        if m is not None:
+            cols = tuple(f"{m.schema.column(i).path}:{m.schema.column(i).physical_type}" for i in range(m.num_columns))
+            logical = tuple(str(m.schema.column(i).logical_type) for i in range(m.num_columns))
+            g = groups.setdefault((cols, logical), [0, 0, []])
+            g[0] += 1
+            g[1] += m.num_rows
+            g[2].append(e["path"])
+    got = sorted((tuple(r.columns), r.n_files, r.n_rows, r.first_path) for r in jobs.staging_scan_groups(spark, folder).collect())
+    assert got == sorted((k[0], v[0], v[1], min(v[2])) for k, v in groups.items())
+    expected = reports.location_stats(spark.createDataFrame(staged_rows(folder), staged_schema()), "PULocationID")
+    assert_same_rows(
+        [tuple(r) for r in jobs.staged_location_stats(spark, folder).collect()], [tuple(r) for r in expected.collect()]
+    )

@@ -256,6 +256,10 @@ def staging_path_map(spark: SparkSession, root: str) -> DataFrame:
     return audit.staging_path_map(_profile(spark, root), LANDING_ROOT, STAGING_ROOT)
 
 
+def staging_scan_groups(spark: SparkSession, root: str) -> DataFrame:
+    return audit.staging_scan_groups(_profile(spark, root))
+
+
 def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     decoded = landed.decoded_row_counts(files.where(landed.framed_as_parquet("content")))
@@ -285,6 +289,15 @@ def stage_file(spark: SparkSession, root: str, path: str | None = None, work: st
     return staging.stage_file(spark, files, path, f"{work}/staged", copy_root=f"{work}/landed")
 
 
+def staged_location_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per-pickup-zone statistics over the table staged from the landed files."""
+    work = work or scratch_dir(spark, "staged-location-stats")
+    staged, _ = staging.stage_directory(
+        spark, _files(spark, root), f"{work}/staged", copy_root=f"{work}/landed", skip_unreadable=True
+    )
+    return reports.location_stats(staged, "PULocationID")
+
+
 def raw_to_daily_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Main job: stage every readable landed file, reread the staged table, write and return the daily report."""
     work = work or scratch_dir(spark, "raw-to-daily-report")

@@ -135,6 +135,26 @@ def row_count_reconciliation(profile: DataFrame, decoded: DataFrame) -> DataFram
     return joined.select("path", "footer_rows", "decoded_rows", equal.alias("equal"))
 
 
+def staging_scan_groups(profile: DataFrame) -> DataFrame:
+    """How staging reads the raw zone: one row per footer schema, i.e. per Spark scan.
+
+    Each group lists its leaf columns as ``field_path:physical_type`` in footer
+    order, its file count, declared rows and the first path by code point.
+    """
+    ok = readable(profile).select(
+        "schema_key",
+        "path",
+        "num_rows",
+        F.transform("fields", lambda f: F.concat_ws(":", f["field_path"], f["physical_type"])).alias("columns"),
+    )
+    return ok.groupBy("schema_key").agg(
+        F.first("columns").alias("columns"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("num_rows").alias("n_rows"),
+        F.min("path").alias("first_path"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the view raw_files, for audits DuckDB can state directly.
 
 FILE_INVENTORY_SQL = """
