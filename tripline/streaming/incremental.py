@@ -14,16 +14,22 @@ download target), not rows; with the RocksDB state store provider
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.reports import report_measures
 from tripline.operators.transfers import TARGET
+from tripline.session import checkpointed
 from tripline.sources.landed import parquet_footer_profile
 
+# Keys each aggregate result is upserted by.
+DAILY_KEYS = ["year", "month", "day"]
+LOCATION_KEYS = ["PULocationID"]
+TRANSFER_KEYS = list(TARGET)
+
+BUCKET = "_bucket"
+
 
 def streaming_daily_totals(trips: DataFrame) -> DataFrame:
     """The daily report kept current: one running aggregate row per pickup day, NULL day included."""
@@ -69,11 +75,46 @@ def streaming_footer_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_with(target: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+def upsert_buckets(batch: DataFrame, target: str, keys: list[str], buckets: int = 64) -> None:
+    """Replace the rows of ``batch``'s keys in the Parquet table ``target``, touching only their buckets.
 
-    return write
+    The table is partitioned by a hash bucket of the keys. Existing rows of the
+    touched buckets are read (partition-pruned), rows whose keys the batch
+    updates are dropped with a null-safe anti join, the batch rows are added,
+    and the result is checkpointed and written over just those buckets. A
+    replayed micro-batch carries the same full values, so it writes the same
+    rows again.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        merged = rows
+        try:
+            existing = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            existing = None
+        if existing is not None:
+            updated = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same = None
+            for k in keys:
+                cond = existing[k].eqNullSafe(updated[f"_new_{k}"])
+                same = cond if same is None else same & cond
+            merged = existing.join(updated, same, "left_anti").unionByName(rows)
+        out = checkpointed(merged)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
+    finally:
+        rows.unpersist()
+
+
+def read_result(spark, target: str) -> DataFrame:
+    """A result table written by ``run_to_table``, without its bucket column."""
+    df = spark.read.parquet(target)
+    return df.drop(BUCKET) if BUCKET in df.columns else df
 
 
 def run_to_table(
@@ -81,23 +122,29 @@ def run_to_table(
     target: str,
     checkpoint: str,
     *,
-    complete: bool = True,
+    keys: list[str] | None = None,
+    buckets: int = 64,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start writing a streaming result to the Parquet table ``target``.
 
-    Aggregates run in complete mode: each micro-batch rewrites the (small)
-    result table, and a replayed micro-batch writes the same content again.
-    Stateless results (``complete=False``) append through the exactly-once
-    file sink. ``available_now`` processes what has arrived and stops;
-    otherwise the query runs every ``processing_time``.
+    An aggregate (``keys`` given) runs in update mode: each micro-batch carries
+    only the keys whose aggregates changed and is merged with
+    ``upsert_buckets``, so work per micro-batch follows the changes, not the
+    table size. A stateless result (no ``keys``) appends through the
+    exactly-once file sink. ``available_now`` processes what has arrived and
+    stops; otherwise the query runs every ``processing_time``.
     """
     writer = result.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if complete:
-        return writer.outputMode("complete").foreachBatch(_overwrite_with(target)).start()
+    if keys:
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            upsert_buckets(batch, target, keys, buckets)
+
+        return writer.outputMode("update").foreachBatch(merge).start()
     return writer.outputMode("append").format("parquet").option("path", target).start()
