@@ -23,10 +23,13 @@ from tripline.operators.transfers import TARGET
 from tripline.session import checkpointed
 from tripline.sources.landed import parquet_footer_profile
 
-# Keys each aggregate result is upserted by.
+# Keys each aggregate result is upserted by, and its bucket count: one row per
+# day or zone stays small at any scale; download targets grow with the crawl.
 DAILY_KEYS = ["year", "month", "day"]
 LOCATION_KEYS = ["PULocationID"]
 TRANSFER_KEYS = list(TARGET)
+SMALL_RESULT_BUCKETS = 8
+TARGET_BUCKETS = 64
 
 BUCKET = "_bucket"
 
