@@ -10,7 +10,7 @@ the result does not depend on file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.columns import monthly_file_month, rebase_path
@@ -33,18 +33,39 @@ def corrupt_files(profile: DataFrame) -> DataFrame:
     return profile.where(~F.col("ok")).select("path", "file_name", "length")
 
 
-def readable_file_count(profile: DataFrame) -> int:
-    """Number of readable entries (one small aggregate)."""
-    return readable(profile).agg(F.count(F.lit(1))).first()[0]
+def _leaves_with_file_marker(profile: DataFrame) -> DataFrame:
+    """Leaf rows of readable entries plus one marker row per entry (``_file`` true, no field).
+
+    Counting the marker rows in the same aggregate as the fields gives the
+    number of readable entries without a second pass over the profile.
+    """
+    marker = F.struct(
+        F.lit(None).cast("int").alias("column_index"),
+        F.lit(None).cast("string").alias("field_path"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("physical_type"),
+        F.lit(None).cast("string").alias("logical_type"),
+    )
+    rows = readable(profile).select("path", F.inline(F.concat("fields", F.array(marker))))
+    return rows.withColumn("_file", F.col("field_path").isNull())
+
+
+def _with_total(per_key: DataFrame) -> DataFrame:
+    """Attach the marker group's file count as ``total_files`` and drop the marker row.
+
+    The window runs over the aggregated rows, one per distinct field, so it is
+    small whatever the number of files.
+    """
+    total = F.max(F.when(F.col("_file"), F.col("n_files"))).over(Window.partitionBy())
+    out = per_key.withColumn("total_files", F.coalesce(total, F.lit(0)).cast("long"))
+    return out.where(~F.col("_file")).drop("_file")
 
 
 def schema_all_fields(profile: DataFrame) -> DataFrame:
     """Every (field_path, physical_type) found in a readable entry, with how many entries have it."""
-    total = readable_file_count(profile)
-    leaves = parquet_leaf_schema(profile)
-    return leaves.groupBy("field_path", "physical_type").agg(
-        F.count_distinct("path").alias("n_files"), F.lit(total).cast("long").alias("total_files")
-    )
+    leaves = _leaves_with_file_marker(profile)
+    per_field = leaves.groupBy("_file", "field_path", "physical_type").agg(F.count_distinct("path").alias("n_files"))
+    return _with_total(per_field).select("field_path", "physical_type", "n_files", "total_files")
 
 
 def schema_common_fields(profile: DataFrame) -> DataFrame:
@@ -59,13 +80,15 @@ def schema_drift_fields(profile: DataFrame) -> DataFrame:
 
 def column_drift_summary(profile: DataFrame) -> DataFrame:
     """Per column name ignoring case: its spellings and physical types, and how many entries lack it."""
-    total = readable_file_count(profile)
-    leaves = parquet_leaf_schema(profile)
-    return leaves.groupBy(F.lower("field_path").alias("column_name")).agg(
+    leaves = _leaves_with_file_marker(profile)
+    per_name = leaves.groupBy("_file", F.lower("field_path").alias("column_name")).agg(
         F.sort_array(F.collect_set("field_path")).alias("spellings"),
         F.sort_array(F.collect_set("physical_type")).alias("physical_types"),
         F.count_distinct("path").alias("n_files"),
-        (F.lit(total) - F.count_distinct("path")).cast("long").alias("n_missing"),
+    )
+    out = _with_total(per_name)
+    return out.select(
+        "column_name", "spellings", "physical_types", "n_files", (F.col("total_files") - F.col("n_files")).alias("n_missing")
     )
 
 
