@@ -53,78 +53,97 @@ def saved_daily_totals(spark: SparkSession, root: str, target: str | None = None
 
 
 def monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly report: the daily report's count and totals per pickup year and month."""
     return reports.monthly_totals(_trips(spark, root))
 
 
 def location_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup zone: trip count and mean trip time and distance."""
     return reports.location_stats(_trips(spark, root), "PULocationID")
 
 
 def dropoff_location_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per drop-off zone: trip count and mean trip time and distance."""
     return reports.location_stats(_trips(spark, root), "DOLocationID")
 
 
 def daily_totals_by_licensee(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, fares, driver pay and tips per licensee and pickup date."""
     return reports.daily_totals_by_licensee(_trips(spark, root))
 
 
 def hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean request-to-pickup wait by weekday and hour of pickup."""
     return reports.hourly_demand(_trips(spark, root))
 
 
 def airport_trip_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup date, the share of trips with a recorded airport fee that were charged it."""
     return reports.airport_trip_share(_trips(spark, root))
 
 
 def licensee_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each licensee's share of the month's trips."""
     return reports.licensee_monthly_share(_trips(spark, root))
 
 
 def driver_pay_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Driver pay as a fraction of passenger fare per licensee and pickup month."""
     return reports.driver_pay_ratio(_trips(spark, root))
 
 
 def zone_speed_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Average travel speed per pickup zone."""
     return reports.zone_speed_stats(_trips(spark, root))
 
 
 def pickup_wait_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Request-to-pickup wait per licensee: mean, greatest, share with an on-scene time."""
     return reports.pickup_wait_stats(_trips(spark, root))
 
 
 def shared_ride_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Shared-ride requests, matches and match rate per licensee and pickup month."""
     return reports.shared_ride_match_rate(_trips(spark, root))
 
 
 def wav_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    """Wheelchair-accessible requests and how many were met, per licensee and pickup month."""
     return reports.wav_fulfilment(_trips(spark, root))
 
 
 def congestion_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Congestion surcharge collected per pickup date."""
     return reports.congestion_totals(_trips(spark, root))
 
 
 def busiest_day_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest pickup days of each month, ties kept."""
     return reports.busiest_day_per_month(_trips(spark, root))
 
 
 def rolling_weekly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup date: trips that day and over the seven days ending that day."""
     return reports.rolling_weekly_trips(_trips(spark, root))
 
 
 def trip_distance_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per one-mile distance bucket, with long, negative and missing buckets."""
     return reports.trip_distance_histogram(_trips(spark, root))
 
 
 def od_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean distance and time per pickup and drop-off zone pair."""
     return reports.od_pair_counts(_trips(spark, root))
 
 
 def top_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 busiest pickup and drop-off zone pairs."""
     return reports.top_od_pairs(_trips(spark, root))
 
 
 def column_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Non-NULL counts of every trip column per monthly source file."""
     return reports.column_completeness(_trips(spark, root), TRIP_COLUMNS)
 
 
@@ -132,22 +151,27 @@ def column_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_daily_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and fares per pickup borough and pickup date."""
     return lookups.zone_daily_pickups(_trips(spark, root), _zones(spark, root))
 
 
 def borough_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean distance and time between pickup and drop-off boroughs."""
     return lookups.borough_flows(_trips(spark, root), _zones(spark, root))
 
 
 def tip_rate_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Tips over fares and the share of tipped trips per pickup borough."""
     return lookups.tip_rate_by_borough(_trips(spark, root), _zones(spark, root))
 
 
 def unknown_zone_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per source file, trips with a missing or unknown pickup or drop-off zone."""
     return lookups.unknown_zone_trips(_trips(spark, root), _zones(spark, root))
 
 
 def base_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per dispatching base with its name and licensee, and licence mismatches."""
     return lookups.base_activity(_trips(spark, root), read_table(spark, root, "bases"))
 
 
@@ -155,6 +179,7 @@ def base_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trip rows delivered more than once, with their number of copies."""
     return quality.duplicate_trips(_trips(spark, root))
 
 
@@ -180,14 +205,17 @@ def trip_validation(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Trip rows whose pickup falls outside the month of their source file."""
     return quality.late_records(_trips(spark, root))
 
 
 def file_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per source file: rows, missing pickups, pickups outside its month, pickup range."""
     return quality.file_month_coverage(_trips(spark, root))
 
 
 def negative_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per source file, rows carrying negative money amounts."""
     return quality.negative_amounts(_trips(spark, root))
 
 
@@ -203,64 +231,79 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed entry with its file name, size and time."""
     return landed.file_inventory(_files(spark, root))
 
 
 def parquet_footer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Footer of every landed entry: readable or not, rows, columns, row groups."""
     return _profile(spark, root).select(
         "path", "file_name", "ok", "num_rows", "num_columns", "num_row_groups", "created_by", "footer_bytes"
     )
 
 
 def parquet_leaf_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf columns and physical types of each readable landed file."""
     return audit.parquet_leaf_schema(_profile(spark, root))
 
 
 def corrupt_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed entries that do not open as Parquet."""
     return audit.corrupt_files(_profile(spark, root))
 
 
 def schema_all_fields(spark: SparkSession, root: str) -> DataFrame:
+    """All (column, physical type) pairs across readable landed files, with file counts."""
     return audit.schema_all_fields(_profile(spark, root))
 
 
 def schema_common_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Columns with the same physical type in every readable landed file."""
     return audit.schema_common_fields(_profile(spark, root))
 
 
 def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Columns missing from, or typed differently in, some readable landed files."""
     return audit.schema_drift_fields(_profile(spark, root))
 
 
 def column_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per column name ignoring case: spellings, physical types and files lacking it."""
     return audit.column_drift_summary(_profile(spark, root))
 
 
 def miscased_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Stored column names that match a trip column only when case is ignored."""
     return audit.miscased_columns(spark, _profile(spark, root), TRIP_COLUMNS)
 
 
 def schema_drift_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """First and last data month of the landed files carrying each column and type."""
     return audit.schema_drift_timeline(_profile(spark, root))
 
 
 def raw_zone_month_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per data month: readable landed files, declared rows and distinct sizes."""
     return audit.raw_zone_month_rows(_profile(spark, root))
 
 
 def identical_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of landed entries with byte-identical content."""
     return audit.identical_raw_files(_files(spark, root))
 
 
 def staging_path_map(spark: SparkSession, root: str) -> DataFrame:
+    """Staging location of each readable landed entry under the standard roots."""
     return audit.staging_path_map(_profile(spark, root), LANDING_ROOT, STAGING_ROOT)
 
 
 def staging_scan_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The scans staging will run: one per footer schema, with its files and rows."""
     return audit.staging_scan_groups(_profile(spark, root))
 
 
 def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Footer row count beside the rows actually decoded, per readable landed file."""
     files = _files(spark, root)
     decoded = landed.decoded_row_counts(files.where(landed.framed_as_parquet("content")))
     return audit.row_count_reconciliation(landed.parquet_footer_profile(files), decoded)
@@ -321,22 +364,27 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every hyperlink target on the catalogue pages, in document order."""
     return links.extract_links(_pages(spark, root))
 
 
 def dataset_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links to high-volume trip Parquet files, stripped of surrounding white space."""
     return links.dataset_links(links.extract_links(_pages(spark, root)))
 
 
 def dataset_link_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset families, months and formats published, with link and page counts."""
     return links.dataset_link_catalogue(links.extract_links(_pages(spark, root)))
 
 
 def landing_plan(spark: SparkSession, root: str, landing_folder: str = NEXT_LANDING_FOLDER) -> DataFrame:
+    """Download manifest: a target path per distinct dataset link, unsafe names rejected."""
     return links.landing_plan(links.dataset_links(links.extract_links(_pages(spark, root))), landing_folder)
 
 
 def failed_page_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Failed catalogue fetches and whether a later fetch of the address succeeded."""
     return crawl.failed_page_fetches(_pages(spark, root))
 
 
@@ -348,16 +396,19 @@ def latest_page_fetches(spark: SparkSession, root: str, target: str | None = Non
 
 
 def reachable_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue addresses reachable from the crawl roots, with their link depth."""
     return crawl.reachable_pages(_pages(spark, root))
 
 
 def monthly_landing_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of the series: links, successful downloads, readable copies."""
     return discovery.monthly_landing_status(
         spark, _pages(spark, root), _log(spark, root), _files(spark, root), SERIES_FIRST_MONTH, SERIES_LAST_MONTH
     )
 
 
 def inventory_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row of crawl-wide counts: pages, links, targets, entries, readable, corrupt."""
     return discovery.inventory_counts(_pages(spark, root), _log(spark, root), _files(spark, root))
 
 
@@ -386,18 +437,22 @@ def discover_ingest_audit(spark: SparkSession, root: str, work: str | None = Non
 
 
 def ingest_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Download attempts that failed or were cut off by a stop."""
     return transfers.ingest_failures(_log(spark, root))
 
 
 def transfer_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Per download target: attempts, failures, time span and final outcome."""
     return transfers.transfer_retries(_log(spark, root))
 
 
 def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Download targets whose latest attempt did not succeed, to fetch again."""
     return transfers.resume_list(_log(spark, root))
 
 
 def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each download target's final outcome beside what lies at its landing path."""
     return transfers.landing_reconciliation(_log(spark, root), landed.parquet_footer_profile(_files(spark, root)))
 
 
@@ -405,22 +460,27 @@ def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_trip_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of trip time per pickup date."""
     return sketches.trip_time_quantiles(_trips(spark, root))
 
 
 def approx_distinct_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct pickup and drop-off zone pairs per pickup date."""
     return sketches.distinct_od_pairs(_trips(spark, root))
 
 
 def approx_heavy_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones holding at least 1% of trips, with their counts."""
     return sketches.heavy_pickup_zones(_trips(spark, root))
 
 
 def approx_active_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct pickup zones per licensee and pickup date."""
     return sketches.active_zones(_trips(spark, root))
 
 
 def approx_median_fare_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median passenger fare per pickup zone."""
     return sketches.median_fare_by_zone(_trips(spark, root))
 
 
