@@ -227,3 +227,23 @@ def test_staging_scan_groups_and_staged_location_stats(spark, tables, table_set)
     assert_same_rows(
         [tuple(r) for r in jobs.staged_location_stats(spark, folder).collect()], [tuple(r) for r in expected.collect()]
     )
+
+
+def test_stage_in_place_from_listing_without_bytes(spark, tables, tmp_path):
+    folder = tables("sf0.01")
+    landing = tmp_path / "landing"
+    for e in raw_entries(folder):
+        # Keep the crawl folder and name; a space in the folder exercises path encoding.
+        rel = e["path"].split("/data/landing/", 1)[1].replace("crawl-", "crawl +")
+        (landing / rel).parent.mkdir(parents=True, exist_ok=True)
+        (landing / rel).write_bytes(e["content"])
+    listing = landed.binary_file_listing(spark, str(landing) + "/*", with_content=False)
+    assert "content" not in listing.columns
+    staged, skipped = staging.stage_directory(spark, listing, str(tmp_path / "staged"), skip_unreadable=True)
+    paths = {r.path for r in listing.collect()}
+    got = staged.collect()
+    assert {r.source_path for r in got} <= paths
+    expected = [r[1:] for r in staged_rows(folder)]
+    assert_same_rows([tuple(r)[1:] for r in got], expected)
+    bad = {r.path.rsplit("/", 1)[-1] for r in skipped.collect()}
+    assert bad == {e["path"].rsplit("/", 1)[-1] for e in raw_entries(folder) if footer(e["content"]) is None and e["length"] > 0}

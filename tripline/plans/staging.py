@@ -109,7 +109,10 @@ def _copy_names(locations: DataFrame) -> DataFrame:
 def _scan_group(spark: SparkSession, paths: list[str], names: DataFrame | None) -> DataFrame:
     raw = spark.read.parquet(*paths)
     if names is None:
-        tagged = raw.withColumn(SOURCE_PATH, F.col("_metadata.file_path"))
+        # The scan reports each file as an encoded URI; decode it (keeping a literal '+')
+        # so the source path equals the listing's path.
+        encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+        tagged = raw.withColumn(SOURCE_PATH, F.url_decode(encoded))
     else:
         tagged = raw.withColumn("_copy_name", F.col("_metadata.file_name")).join(names, "_copy_name").drop("_copy_name")
     return conform_trips(tagged)
