@@ -1,9 +1,10 @@
 """Reports that join trips to the zone and base lookups.
 
 The lookups are dimension tables (a few hundred zones, a few dozen bases). They
-are broadcast only after a count proves them small, so the trip side is never
-shuffled for the join and a hot zone cannot skew it. Where the report groups
-by the lookup key anyway (bases), trips are pre-aggregated before the join.
+are broadcast only after a count proves them small, so the join is a hash probe
+inside each scan task: the trip side is never shuffled for it, and a hot zone
+cannot skew it. Each task then pre-aggregates to one row per output group
+(borough, borough pair, source file or base) before the only shuffle.
 """
 
 from __future__ import annotations
@@ -35,38 +36,28 @@ def zone_daily_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and mean distance and time between pickup and drop-off boroughs.
 
-    Trips are first reduced to one row per (pickup id, drop-off id) with sums and
-    counts, so the lookups join tens of thousands of pair rows, not every trip.
+    Both lookups are broadcast hash probes inside the scan stage, so each task
+    pre-aggregates to at most one row per borough pair before the shuffle.
     """
-    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("trip_miles").alias("miles"),
-        F.count("trip_miles").alias("n_miles"),
-        F.sum("trip_time").alias("secs"),
-        F.count("trip_time").alias("n_secs"),
-    )
-    t = with_borough(with_borough(pairs, zones, "PULocationID", "pu_borough"), zones, "DOLocationID", "do_borough")
+    t = trips.select("PULocationID", "DOLocationID", "trip_miles", "trip_time")
+    t = with_borough(with_borough(t, zones, "PULocationID", "pu_borough"), zones, "DOLocationID", "do_borough")
     return t.groupBy("pu_borough", "do_borough").agg(
-        F.sum("n").alias("n_trips"),
-        safe_ratio(F.sum("miles"), F.sum("n_miles")).alias("avg_trip_miles"),
-        safe_ratio(F.sum("secs"), F.sum("n_secs")).alias("avg_trip_time"),
+        F.count(F.lit(1)).alias("n_trips"),
+        F.avg("trip_miles").alias("avg_trip_miles"),
+        F.avg("trip_time").alias("avg_trip_time"),
     )
 
 
 def tip_rate_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Tips over fares and the share of tipped trips per pickup borough (positive fares only)."""
-    kept = trips.where(F.col("tips").isNotNull() & (F.col("base_passenger_fare") > 0))
-    per_zone = kept.groupBy("PULocationID").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("tips").alias("tips"),
-        F.sum("base_passenger_fare").alias("fare"),
-        F.count_if(F.col("tips") > 0).alias("n_tipped"),
+    kept = trips.where(F.col("tips").isNotNull() & (F.col("base_passenger_fare") > 0)).select(
+        "PULocationID", "tips", "base_passenger_fare"
     )
-    t = with_borough(per_zone, zones, "PULocationID", "borough")
+    t = with_borough(kept, zones, "PULocationID", "borough")
     return t.groupBy("borough").agg(
-        F.sum("n").alias("n_trips"),
-        safe_ratio(F.sum("tips"), F.sum("fare")).alias("tip_rate"),
-        safe_ratio(F.sum("n_tipped"), F.sum("n")).alias("tipped_share"),
+        F.count(F.lit(1)).alias("n_trips"),
+        safe_ratio(F.sum("tips"), F.sum("base_passenger_fare")).alias("tip_rate"),
+        safe_ratio(F.count_if(F.col("tips") > 0), F.count(F.lit(1))).alias("tipped_share"),
     )
 
 
@@ -81,18 +72,17 @@ def _known_zone_flag(trips: DataFrame, zones: DataFrame, id_column: str, out: st
 
 def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per source file: rows, and rows whose pickup or drop-off zone is NULL, not in zones, or 'Unknown'."""
-    per_pair = trips.groupBy("source_file", "PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
-    t = _known_zone_flag(_known_zone_flag(per_pair, zones, "PULocationID", "pu_ok"), zones, "DOLocationID", "do_ok")
+    t = trips.select("source_file", "PULocationID", "DOLocationID")
+    t = _known_zone_flag(_known_zone_flag(t, zones, "PULocationID", "pu_ok"), zones, "DOLocationID", "do_ok")
     return t.groupBy("source_file").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(~F.col("pu_ok"), F.col("n")).otherwise(0)).alias("n_pu_unknown"),
-        F.sum(F.when(~F.col("do_ok"), F.col("n")).otherwise(0)).alias("n_do_unknown"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~F.col("pu_ok")).alias("n_pu_unknown"),
+        F.count_if(~F.col("do_ok")).alias("n_do_unknown"),
     )
 
 
 def base_activity(trips: DataFrame, bases: DataFrame) -> DataFrame:
     """Trips per dispatching base with its name and licensee, and trips whose licence disagrees with the base's."""
-    per_lic = trips.groupBy("dispatching_base_num", "hvfhs_license_num").agg(F.count(F.lit(1)).alias("n"))
     b = bounded_broadcast(
         bases.select(
             F.col("base_num").alias("_base"),
@@ -101,15 +91,17 @@ def base_activity(trips: DataFrame, bases: DataFrame) -> DataFrame:
             F.col("hvfhs_license_num").alias("_base_lic"),
         )
     )
-    t = per_lic.join(b, F.col("dispatching_base_num") == F.col("_base"), "left")
+    t = trips.select("dispatching_base_num", "hvfhs_license_num").join(
+        b, F.col("dispatching_base_num") == F.col("_base"), "left"
+    )
     mismatch = F.col("hvfhs_license_num").isNotNull() & F.col("_base_lic").isNotNull() & (
         F.col("hvfhs_license_num") != F.col("_base_lic")
     )
     return t.groupBy("dispatching_base_num").agg(
-        F.sum("n").alias("n_trips"),
+        F.count(F.lit(1)).alias("n_trips"),
         F.first("base_name", ignorenulls=True).alias("base_name"),
         F.first("licensee", ignorenulls=True).alias("licensee"),
-        F.sum(F.when(mismatch, F.col("n")).otherwise(0)).alias("n_licence_mismatch"),
+        F.count_if(mismatch).alias("n_licence_mismatch"),
     )
 
 
