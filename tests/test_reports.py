@@ -28,6 +28,7 @@ CASES = [
     (jobs.trip_distance_histogram, reports.TRIP_DISTANCE_HISTOGRAM_SQL, False),
     (jobs.od_pair_counts, reports.OD_PAIR_COUNTS_SQL, False),
     (jobs.top_od_pairs, reports.TOP_OD_PAIRS_SQL, True),
+    (jobs.column_completeness, reports.COLUMN_COMPLETENESS_SQL, False),
     (jobs.zone_daily_pickups, lookups.ZONE_DAILY_PICKUPS_SQL, False),
     (jobs.borough_flows, lookups.BOROUGH_FLOWS_SQL, False),
     (jobs.tip_rate_by_borough, lookups.TIP_RATE_BY_BOROUGH_SQL, False),

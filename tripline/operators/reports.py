@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.columns import pickup_date, safe_ratio, wait_seconds
-from tripline.trips import SUMMED_MEASURES
+from tripline.trips import SUMMED_MEASURES, TRIP_COLUMNS
 
 
 def report_measures() -> list[Column]:
@@ -468,3 +468,10 @@ FROM (SELECT PULocationID, DOLocationID, count(*) AS n_trips FROM trip_records
 ORDER BY n_trips DESC, PULocationID, DOLocationID
 LIMIT 20
 """
+
+COLUMN_COMPLETENESS_SQL = f"""
+SELECT source_file, column_name, n_rows, n_non_null FROM (
+  SELECT source_file, count(*) AS n_rows, {", ".join(f"count({c}) AS {c}" for c in TRIP_COLUMNS)}
+  FROM trip_records GROUP BY source_file)
+UNPIVOT (n_non_null FOR column_name IN ({", ".join(TRIP_COLUMNS)}))
+"""
