@@ -52,13 +52,26 @@ def streaming_location_stats(trips: DataFrame, key: str = "PULocationID") -> Dat
     )
 
 
-def streaming_transfer_status(log: DataFrame) -> DataFrame:
+def streaming_transfer_status(log: DataFrame, copies_within: str | None = None) -> DataFrame:
     """Per download target: distinct attempts so far and the latest one's id, exit code and outcome.
 
     Repeated log lines are dropped by ``attempt_id`` before counting; the
     dedup state is keyed by attempt id and so spreads evenly over partitions.
+    By default every attempt id seen is remembered, so a copy arriving at any
+    time counts once. If copies are known to arrive within a delay such as
+    ``"2 days"`` of their ``started_at``, ``copies_within`` lets Spark forget
+    older ids and keeps that state bounded.
     """
-    attempts = log.dropDuplicates(["attempt_id"])
+    if copies_within:
+        # Watermarks need a zoned timestamp; the cast only shifts all times alike.
+        timed = log.withColumn("_event_time", F.col("started_at").cast("timestamp"))
+        attempts = (
+            timed.withWatermark("_event_time", copies_within)
+            .dropDuplicatesWithinWatermark(["attempt_id"])
+            .drop("_event_time")
+        )
+    else:
+        attempts = log.dropDuplicates(["attempt_id"])
     per_target = attempts.groupBy(*TARGET).agg(
         F.count(F.lit(1)).alias("n_attempts"), F.max(F.struct("started_at", "attempt_id", "exit_code")).alias("_last")
     )
