@@ -36,12 +36,38 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it provably holds at most ``max_rows`` rows.
+# A side is broadcast without a job when the optimizer bounds its size by this many bytes.
+BROADCAST_PLAN_BYTES = 8 << 20
 
-    The count is one small job over the (usually tiny) side. Beyond the bound the
-    DataFrame is returned unchanged and Spark plans a shuffle join instead.
+
+def plan_size_bound(df: DataFrame) -> int | None:
+    """The optimizer's upper bound on ``df``'s size in bytes, or None when it has none.
+
+    For a file scan the bound comes from the files' sizes; projections and filters
+    only shrink it. Sides with no statistics (a checkpoint, a Python source)
+    report Spark's "unknown" default, treated here as no bound.
+    """
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+    default = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)).rstrip("b"))
+    return None if size >= default else size
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_plan_bytes: int = BROADCAST_PLAN_BYTES
+) -> DataFrame:
+    """Broadcast ``df`` only if its size is proven small; otherwise leave the join to a shuffle.
+
+    The proof is the optimizer's size bound when that is at most
+    ``max_plan_bytes`` (no job runs), else a count showing at most ``max_rows``
+    rows (one small job). Beyond both, ``df`` is returned unchanged and Spark
+    plans a shuffle join.
     """
+    bound = plan_size_bound(df)
+    if bound is not None and bound <= max_plan_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
