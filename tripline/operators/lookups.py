@@ -1,7 +1,7 @@
 """Reports that join trips to the zone and base lookups.
 
 The lookups are dimension tables (a few hundred zones, a few dozen bases). They
-are broadcast only after a count proves them small, so the join is a hash probe
+are broadcast only when a size bound or count proves them small, so the join is a hash probe
 inside each scan task: the trip side is never shuffled for it, and a hot zone
 cannot skew it. Each task then pre-aggregates to one row per output group
 (borough, borough pair, source file or base) before the only shuffle.
