@@ -123,8 +123,9 @@ def test_stage_directory_matches_pyarrow(spark, tables, table_set):
     assert_same_rows([tuple(r) for r in got.collect()], staged_rows(folder))
 
 
-def test_raw_to_daily_report_matches_report_of_brute_force_rows(spark, tables):
-    folder = tables("sf0.01")
+@pytest.mark.parametrize("table_set", SETS)
+def test_raw_to_daily_report_matches_report_of_brute_force_rows(spark, tables, table_set):
+    folder = tables(table_set)
     expected = reports.daily_totals(spark.createDataFrame(staged_rows(folder), staged_schema()))
     got = jobs.raw_to_daily_report(spark, folder)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], ordered=True)

@@ -106,7 +106,7 @@ def _copy_names(locations: DataFrame) -> DataFrame:
     )
 
 
-def _scan_group(spark: SparkSession, paths: list[str], names: DataFrame | None) -> DataFrame:
+def _scan_group(spark: SparkSession, paths: list[str], names: DataFrame | None, strict: bool) -> DataFrame:
     raw = spark.read.parquet(*paths)
     if names is None:
         # The scan reports each file as an encoded URI; decode it (keeping a literal '+')
@@ -115,13 +115,13 @@ def _scan_group(spark: SparkSession, paths: list[str], names: DataFrame | None)
         tagged = raw.withColumn(SOURCE_PATH, F.url_decode(encoded))
     else:
         tagged = raw.withColumn("_copy_name", F.col("_metadata.file_name")).join(names, "_copy_name").drop("_copy_name")
-    return conform_trips(tagged)
+    return conform_trips(tagged, strict)
 
 
-def staged_rows(spark: SparkSession, plan: StagingInput) -> DataFrame:
-    """The conformed union of every schema group (lazy)."""
+def staged_rows(spark: SparkSession, plan: StagingInput, strict: bool = False) -> DataFrame:
+    """The conformed union of every schema group (lazy); ``strict`` makes a bad value fail the job."""
     names = _copy_names(plan.locations) if plan.locations is not None and plan.groups else None
-    parts = [_scan_group(spark, paths, names) for _, paths in plan.groups]
+    parts = [_scan_group(spark, paths, names, strict) for _, paths in plan.groups]
     if not parts:
         return spark.createDataFrame([], staged_schema(SOURCE_PATH))
     out = parts[0]
@@ -148,17 +148,19 @@ def stage_directory(
     copy_root: str | None = None,
     skip_unreadable: bool = False,
     mode: str = "errorifexists",
+    strict: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Stage every readable entry into ``target`` (partitioned by source path).
 
     Returns the staged table read back and the skipped (unreadable) entries.
     Raises ``UnreadableEntriesError`` on an unreadable entry unless
     ``skip_unreadable`` is set. An existing target is an error unless ``mode``
-    is ``'overwrite'``.
+    is ``'overwrite'``. With ``strict`` a value that does not cast to its
+    contract type fails the job instead of becoming NULL.
     """
     profile = checkpointed(landed.parquet_footer_profile(files))
     plan = plan_inputs(files, profile, copy_root, skip_unreadable)
-    write_parquet(staged_rows(spark, plan), target, mode=mode, partition_by=[SOURCE_PATH])
+    write_parquet(staged_rows(spark, plan, strict), target, mode=mode, partition_by=[SOURCE_PATH])
     return read_staged(spark, target), plan.skipped
 
 
