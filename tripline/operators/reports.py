@@ -30,8 +30,13 @@ def report_measures() -> list[Column]:
 
 
 def sort_by_date(df: DataFrame, keys: tuple[str, ...] = ("year", "month", "day")) -> DataFrame:
-    """Global ascending sort on the date keys, NULLs first."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    """Ascending sort on the date keys, NULLs first, for reports with one row per day or month.
+
+    Such a report is bounded by the calendar, so its aggregated rows are moved
+    to one partition and sorted there; this skips the sampling job a range
+    partitioned sort needs, while the aggregate before it stays parallel.
+    """
+    return df.repartition(1).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
 
 
 def daily_totals(trips: DataFrame, time_column: str = "pickup_datetime") -> DataFrame:
