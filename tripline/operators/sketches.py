@@ -18,6 +18,9 @@ from tripline.session import checkpointed
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# For at most a few hundred distinct values (zones) the sketch counts linearly; 4,096
+# registers keep the error near 1%, well inside a 5% bound, at a quarter of the memory.
+SMALL_DOMAIN_RSD = 0.02
 
 
 def trip_time_quantiles(trips: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
@@ -49,7 +52,7 @@ def active_zones(trips: DataFrame) -> DataFrame:
         F.col("pickup_datetime").isNotNull() & F.col("hvfhs_license_num").isNotNull() & F.col("PULocationID").isNotNull()
     )
     return kept.groupBy("hvfhs_license_num", pickup_date().alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("n_trips"), F.approx_count_distinct("PULocationID", DISTINCT_RSD).alias("approx_zones")
+        F.count(F.lit(1)).alias("n_trips"), F.approx_count_distinct("PULocationID", SMALL_DOMAIN_RSD).alias("approx_zones")
     )
 
 
