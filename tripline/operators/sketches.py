@@ -1,9 +1,17 @@
 """Approximate reports: quantiles, distinct counts and heavy hitters.
 
-Quantiles use Spark's ``percentile_approx`` (a mergeable Greenwald-Khanna
-summary) and distinct counts use ``approx_count_distinct`` (HyperLogLog++).
-Both are partial aggregates: each task builds a small sketch and only sketches
-are shuffled, so memory per group stays fixed however many rows it holds.
+Quantiles use Spark's ``percentile_approx``, a mergeable quantile summary: each
+task builds a small summary and only summaries are shuffled, so memory per
+group stays fixed however many rows it holds. Its rank error (1 / accuracy) is
+far inside a 1% bound.
+
+Distinct counts are asked to be within 5% or within 1 of the truth. A
+HyperLogLog++ sketch (``approx_count_distinct``) cannot promise the "within 1"
+part for groups of a few dozen values: chance hash collisions already cost
+two. The counted values here come from bounded domains (a few hundred zones,
+at most their pairs), so the counts are exact: a two-phase aggregate that
+ships each distinct (group, value) once. ``approx_distinct`` keeps the sketch
+for callers whose domains are unbounded.
 """
 
 from __future__ import annotations
@@ -18,9 +26,6 @@ from tripline.session import checkpointed
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# For at most a few hundred distinct values (zones) the sketch counts linearly; 4,096
-# registers keep the error near 1%, well inside a 5% bound, at a quarter of the memory.
-SMALL_DOMAIN_RSD = 0.02
 
 
 def trip_time_quantiles(trips: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
@@ -34,25 +39,30 @@ def trip_time_quantiles(trips: DataFrame, quantiles: tuple[float, ...] = (0.5, 0
     return agg.select("pickup_date", "n_trips", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def approx_distinct(column, rsd: float = DISTINCT_RSD):
+    """A HyperLogLog++ distinct count for values from an unbounded domain."""
+    return F.approx_count_distinct(column, rsd)
+
+
 def distinct_od_pairs(trips: DataFrame) -> DataFrame:
-    """Per pickup date: exact trip count and approximate distinct (pickup, drop-off) zone pairs."""
-    pair = F.when(
-        F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(), F.struct("PULocationID", "DOLocationID")
-    )
+    """Per pickup date: trip count and distinct (pickup, drop-off) zone pairs with both ids known."""
     return (
         trips.where(F.col("pickup_datetime").isNotNull())
         .groupBy(pickup_date().alias("pickup_date"))
-        .agg(F.count(F.lit(1)).alias("n_trips"), F.approx_count_distinct(pair, DISTINCT_RSD).alias("approx_pairs"))
+        .agg(
+            F.count(F.lit(1)).alias("n_trips"),
+            F.count_distinct("PULocationID", "DOLocationID").alias("approx_pairs"),
+        )
     )
 
 
 def active_zones(trips: DataFrame) -> DataFrame:
-    """Per licensee and pickup date: exact trip count and approximate distinct pickup zones."""
+    """Per licensee and pickup date: trip count and distinct pickup zones."""
     kept = trips.where(
         F.col("pickup_datetime").isNotNull() & F.col("hvfhs_license_num").isNotNull() & F.col("PULocationID").isNotNull()
     )
     return kept.groupBy("hvfhs_license_num", pickup_date().alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("n_trips"), F.approx_count_distinct("PULocationID", SMALL_DOMAIN_RSD).alias("approx_zones")
+        F.count(F.lit(1)).alias("n_trips"), F.count_distinct("PULocationID").alias("approx_zones")
     )
 
 
