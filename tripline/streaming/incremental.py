@@ -121,7 +121,8 @@ def upsert_buckets(batch: DataFrame, target: str, keys: list[str], buckets: int
                 cond = existing[k].eqNullSafe(updated[f"_new_{k}"])
                 same = cond if same is None else same & cond
             merged = existing.join(updated, same, "left_anti").unionByName(rows)
-        out = checkpointed(merged)
+        # Rows that include the table's own old rows are materialised before that table is overwritten.
+        out = checkpointed(merged) if existing is not None else merged
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
     finally:
         rows.unpersist()
