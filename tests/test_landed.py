@@ -248,3 +248,27 @@ def test_stage_in_place_from_listing_without_bytes(spark, tables, tmp_path):
     assert_same_rows([tuple(r)[1:] for r in got], expected)
     bad = {r.path.rsplit("/", 1)[-1] for r in skipped.collect()}
     assert bad == {e["path"].rsplit("/", 1)[-1] for e in raw_entries(folder) if footer(e["content"]) is None and e["length"] > 0}
+
+
+def test_damaged_pages_pass_the_footer_check_but_fail_reconciliation(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripline.operators.audit import row_count_reconciliation
+
+    path = tmp_path / "x.parquet"
+    pq.write_table(pa.table({"a": list(range(5000)), "b": [f"v{i}" * 20 for i in range(5000)]}), path, compression="snappy")
+    data = bytearray(path.read_bytes())
+    # Made-up damage: overwrite bytes inside the first data page, leaving the footer intact.
+    for i in range(100, 400):
+        data[i] = 0xFF
+    files = spark.createDataFrame(
+        [("file:///l/x.parquet", dt.datetime(2025, 1, 1), len(data), data)],
+        "path string, modified_at timestamp_ntz, length long, content binary",
+    )
+    profile = landed.parquet_footer_profile(files)
+    assert profile.first().ok
+    rec = row_count_reconciliation(profile, landed.decoded_row_counts(files)).first()
+    assert rec.footer_rows == 5000 and rec.decoded_rows is None and rec.equal is False
