@@ -272,3 +272,27 @@ def test_damaged_pages_pass_the_footer_check_but_fail_reconciliation(spark, tmp_
     assert profile.first().ok
     rec = row_count_reconciliation(profile, landed.decoded_row_counts(files)).first()
     assert rec.footer_rows == 5000 and rec.decoded_rows is None and rec.equal is False
+
+
+def test_verify_pages_skips_entries_with_damaged_pages(spark, tables, tmp_path):
+    import datetime as dt
+
+    folder = tables("sf0.01")
+    entries = [e for e in raw_entries(folder) if footer(e["content"]) is not None and footer(e["content"]).num_rows > 0]
+    victim = entries[0]
+    data = bytearray(victim["content"])
+    # Made-up damage inside the first data pages of one entry; its footer stays intact.
+    for i in range(60, 600):
+        data[i] = 0xFF
+    rows = [(e["path"], dt.datetime(2025, 1, 1), e["length"], bytearray(e["content"])) for e in entries[1:]]
+    rows.append((victim["path"], dt.datetime(2025, 1, 1), len(data), data))
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length long, content binary")
+    work = str(tmp_path)
+    with pytest.raises(staging.UnreadableEntriesError):
+        staging.stage_directory(spark, files, f"{work}/a", copy_root=f"{work}/landed", verify_pages=True)
+    staged, skipped = staging.stage_directory(
+        spark, files, f"{work}/b", copy_root=f"{work}/landed", verify_pages=True, skip_unreadable=True
+    )
+    assert [r.path for r in skipped.collect()] == [victim["path"]]
+    kept = {e["path"] for e in entries[1:]}
+    assert_same_rows([tuple(r) for r in staged.collect()], [r for r in staged_rows(folder) if r[0] in kept])

@@ -140,6 +140,24 @@ def read_staged(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def mark_damaged_pages(profile: DataFrame, files: DataFrame) -> DataFrame:
+    """The profile with entries whose data pages do not decode to the footer's row count marked unreadable.
+
+    Every page of every readable entry is decoded (in Python, one row group at
+    a time), so this costs a full read; staging asks for it with ``verify_pages``.
+    """
+    if "content" not in files.columns:
+        raise ValueError("page verification needs a file table with a content column")
+    decoded = landed.decoded_row_counts(files.where(landed.framed_as_parquet("content")))
+    checked = profile.join(decoded, "path", "left").withColumn(
+        "_damaged", F.col("ok") & ~F.coalesce(F.col("decoded_rows") == F.col("num_rows"), F.lit(False))
+    )
+    marked = checked.withColumn(
+        "error", F.when(F.col("_damaged"), F.lit("data pages do not decode to the footer's row count")).otherwise(F.col("error"))
+    ).withColumn("ok", F.col("ok") & ~F.col("_damaged"))
+    return marked.select(*profile.columns)
+
+
 def stage_directory(
     spark: SparkSession,
     files: DataFrame,
@@ -149,6 +167,7 @@ def stage_directory(
     skip_unreadable: bool = False,
     mode: str = "errorifexists",
     strict: bool = False,
+    verify_pages: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Stage every readable entry into ``target`` (partitioned by source path).
 
@@ -156,9 +175,11 @@ def stage_directory(
     Raises ``UnreadableEntriesError`` on an unreadable entry unless
     ``skip_unreadable`` is set. An existing target is an error unless ``mode``
     is ``'overwrite'``. With ``strict`` a value that does not cast to its
-    contract type fails the job instead of becoming NULL.
+    contract type fails the job instead of becoming NULL. With ``verify_pages``
+    an entry whose pages do not decode counts as unreadable too.
     """
-    profile = checkpointed(landed.parquet_footer_profile(files))
+    profile = landed.parquet_footer_profile(files)
+    profile = checkpointed(mark_damaged_pages(profile, files) if verify_pages else profile)
     plan = plan_inputs(files, profile, copy_root, skip_unreadable)
     write_parquet(staged_rows(spark, plan, strict), target, mode=mode, partition_by=[SOURCE_PATH])
     return read_staged(spark, target), plan.skipped
