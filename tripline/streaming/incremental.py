@@ -34,6 +34,18 @@ TARGET_BUCKETS = 64
 BUCKET = "_bucket"
 
 
+def read_arriving(spark, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land under ``folder`` (one level of subfolders included).
+
+    The schema is given, not inferred, so a new file with drifted columns cannot
+    change the stream's schema. ``max_files_per_trigger`` caps each micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{folder.rstrip('/')}/*")
+
+
 def streaming_daily_totals(trips: DataFrame) -> DataFrame:
     """The daily report kept current: one running aggregate row per pickup day, NULL day included."""
     per_day = trips.groupBy(F.to_date("pickup_datetime").alias("_day")).agg(*report_measures())
