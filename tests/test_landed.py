@@ -238,8 +238,9 @@ def test_stage_in_place_from_listing_without_bytes(spark, tables, tmp_path):
         rel = e["path"].split("/data/landing/", 1)[1].replace("crawl-", "crawl +")
         (landing / rel).parent.mkdir(parents=True, exist_ok=True)
         (landing / rel).write_bytes(e["content"])
-    listing = landed.binary_file_listing(spark, str(landing) + "/*", with_content=False)
+    listing = landed.binary_file_listing(spark, str(landing), with_content=False, recursive=True)
     assert "content" not in listing.columns
+    assert listing.count() == landed.binary_file_listing(spark, str(landing) + "/*", with_content=False).count()
     staged, skipped = staging.stage_directory(spark, listing, str(tmp_path / "staged"), skip_unreadable=True)
     paths = {r.path for r in listing.collect()}
     got = staged.collect()

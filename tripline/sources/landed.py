@@ -55,16 +55,21 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def binary_file_listing(spark, folder: str, glob: str | None = None, with_content: bool = True) -> DataFrame:
+def binary_file_listing(
+    spark, folder: str, glob: str | None = None, with_content: bool = True, recursive: bool = False
+) -> DataFrame:
     """A file table read from a folder with Spark's ``binaryFile`` source.
 
     Without ``with_content`` the listing carries no bytes: Spark then reads
     only file metadata, and ``parquet_footer_profile`` fetches each file's tail
-    from storage instead.
+    from storage instead. ``recursive`` also lists files in nested folders
+    (one per crawl, say).
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     df = reader.load(folder)
     cols = ["path", F.col("modificationTime").alias("modified_at"), "length"]
     return df.select(*cols, "content") if with_content else df.select(*cols)
