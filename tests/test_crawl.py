@@ -171,3 +171,18 @@ def test_landing_reconciliation_states(spark, tables, table_set):
         expected[key] = (r["exit_code"], None if e is None else e["length"], state)
     got = {(r.url, r.dest_path): (r.final_exit_code, r.entry_length, r.state) for r in jobs.landing_reconciliation(spark, folder).collect()}
     assert got == expected
+
+
+def test_discovery_raises_at_the_end_when_links_did_not_land(spark, tables):
+    from tripline.plans.discovery import TransferFailures, discover_ingest_audit
+
+    folder = tables("sf0.01")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    with pytest.raises(TransferFailures) as err:
+        discover_ingest_audit(read("catalogue_pages"), read("transfer_log"), read("raw_files"), "/data/landing/next")
+    result = err.value.result
+    assert result.failures.count() > 0
+    assert result.fields.count() == jobs.discover_ingest_audit(spark, folder).count()
