@@ -6,15 +6,41 @@ and, where it learns from marked documents, ``labels.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import fingerprints, line_dedup, mixing, quality_rules, sharding
+from tripline.llm import (
+    fingerprints,
+    licenses,
+    line_dedup,
+    mixing,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    similarity_join,
+    token_files,
+)
 from tripline.llm.text import whole
-from tripline.session import checkpointed
+from tripline.session import checkpointed, scratch_dir
 from tripline.sources.tables import read_table
 
 SHARDS = 24
+# Files of the folder that TOKENIZER_DIR names.
+PIECE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "word_bpe_49k.json"
+END_ID = 2
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def varied_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the ids of a varied SentencePiece segmentation, and whether they decode to the very text."""
+    docs = read_table(spark, root, "documents")
+    return pieces.with_pieces(docs, tokenizer_path(PIECE_MODEL), keep=["doc_id"])
 
 
 def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +99,45 @@ def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.containment("print", "edited_print").alias("contained_in_edited"),
         fingerprints.containment("print", "next_print").alias("contained_in_next"),
     )
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: places of licence phrases, the licences they and longer notices name, and how sure the best is."""
+    found = licenses.scan_licenses(read_table(spark, root, "documents"), keep=["doc_id"])
+    starts = F.transform("phrases", lambda p: p["word"])
+    base = F.array_distinct(F.transform("phrases", lambda p: p["label"]))
+    noticed = F.transform(F.filter("spans", lambda s: s["covered"] >= licenses.NAMED_FROM), lambda s: s["label"])
+    covered = F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.sort_array(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base, noticed)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.least(covered, F.lit(1.0))).alias("score"),
+        "spans",
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the learned chance that its text is good; a third of all documents is never learned from."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = quality_classifier.fit(quality_classifier.labelled_sample(docs, read_table(spark, root, "labels")))
+    scored = quality_classifier.with_score(docs, model, keep=["doc_id"])
+    return scored.select(
+        "doc_id", quality_classifier.held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the number of its five-word shingles and the group of near copies it belongs to."""
+    return similarity_join.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, read back from the token files written of all: where its ids start, their number and checksum."""
+    folder = scratch_dir(spark, "token-files")
+    files = token_files.write_token_files(read_table(spark, root, "documents"), folder, tokenizer_path(WORD_MODEL), END_ID)
+    return token_files.read_token_files(spark, folder, files, with_ids=False)
