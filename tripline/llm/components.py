@@ -10,7 +10,7 @@ from tripline.session import checkpointed
 
 def _with_least(links: DataFrame) -> DataFrame:
     """Links (a, b) with ``least``: the smallest neighbour of a, or a itself."""
-    least = checkpointed(links.groupBy("a").agg(F.min("b").alias("_b")).select(F.col("a").alias("_a"), F.least("_a", "_b").alias("least")))
+    least = links.groupBy("a").agg(F.min("b").alias("_b")).select(F.col("a").alias("_a"), F.least("_a", "_b").alias("least"))
     return links.join(least, F.col("a") == F.col("_a")).select("a", "b", "least")
 
 

@@ -24,6 +24,10 @@ TASK_SHINGLES = 1_000_000
 STRETCH_SHINGLES, STRETCH_DOCS, FREQUENT = 4_000_000, 8, 1 << 18
 # Parts that the documents with one frequent shingle are dealt out to.
 SPLIT = 64
+# Sizes of sets that are compared with each other, and the share of all shingles that is enough to find them by.
+# Similar sets are always in one class together. A set of a class has more than a fifth of its shingles
+# in that share, as it must, but for a chance under one in a billion.
+CLASSES = ((1, 125, 1.0), (100, 625, 0.55), (500, 1 << 62, 0.33))
 
 
 def needed(n):
@@ -56,32 +60,31 @@ def frequent_shingles(docs: DataFrame, text: str = "text") -> np.ndarray:
             yield counted()
 
     counts = docs.select(text).mapInArrow(run, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    rows = counts.orderBy(F.col("docs").desc(), "shingle").limit(FREQUENT).collect()
-    return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+    most = counts.orderBy(F.col("docs").desc(), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return most.column("shingle").to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
 
 SET = T.StructType(
     [
         T.StructField("n_shingles", T.LongType()),
         T.StructField("node", T.LongType()),
-        T.StructField("rare", T.ArrayType(T.LongType())),
-        T.StructField("n_rare", T.IntegerType()),
+        T.StructField("listed", T.ArrayType(T.LongType())),
     ]
 )
 
 
 def with_sets(docs: DataFrame, frequent: np.ndarray, text: str, keep: list[str]) -> DataFrame:
-    """Add the size of each text's shingle set, ``node`` (a hash of the set) and the shingles it is found by.
+    """Add the size of each text's shingle set, ``node`` (a hash of the set) and ``listed``, shingles that it may be found by.
 
-    Sets that share LEAST_PERCENT of their shingles share one of the first few in any
-    common order; ``rare`` has these, rarest first, of which ``n_rare`` are not frequent.
-    It is null for a set that came just before, which is found by that one. An empty set has no node.
+    ``listed`` has the shingles in the class's share of all. Their lowest two bits tell the class, the next one whether a
+    shingle is frequent; of these there are only as many as are needed if the others are too few. It
+    is null for a set that came just before, which is found by that one. An empty set has no node.
     """
     by_value = np.argsort(frequent)
     values = frequent[by_value]
 
     def work(texts: list[str]) -> list:
-        sizes, nodes, rare, light = [], [], [], []
+        sizes, nodes, listed = [], [], []
         seen = set()
         for shingles in shingle_sets(texts):
             n = len(shingles)
@@ -89,38 +92,51 @@ def with_sets(docs: DataFrame, frequent: np.ndarray, text: str, keep: list[str])
             node = int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]) if n else None
             nodes.append(node)
             if not n or node in seen:
-                rare.append(None)
-                light.append(None)
+                listed.append(None)
                 continue
             seen.add(node)
             at = np.minimum(np.searchsorted(values, shingles), max(len(values) - 1, 0))
             often = values[at] == shingles if len(values) else np.zeros(n, bool)
-            first = n - needed(n) + 1
-            some = shingles[~often][:first]
-            more = shingles[often][np.argsort(by_value[at[often]])][: first - len(some)] if len(some) < first else shingles[:0]
-            rare.append(np.concatenate([some, more]).view(np.int64))
-            light.append(len(some))
-        return [sizes, nodes, rare, light]
+            found = []
+            for k, (least, most, share) in enumerate(CLASSES):
+                if least <= n <= most:
+                    inside = shingles <= np.uint64(min(int(share * 2**64), 2**64 - 1))
+                    some = shingles[inside & ~often]
+                    more = shingles[inside & often]
+                    more = more[np.argsort(by_value[at[inside & often]])][: max(n - needed(n) + 1 - len(some), 0)]
+                    found += [some & ~np.uint64(7) | np.uint64(k), more & ~np.uint64(7) | np.uint64(4 + k)]
+            listed.append(np.concatenate(found).view(np.int64))
+        return [sizes, nodes, listed]
 
     return with_text_columns(docs, text, SET, lambda: work, keep)
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes such that sets which share a listed shingle are joined, if not directly, by a path.
+    """Pairs (a, b) of nodes such that all similar sets are joined, if not directly, by a path.
 
-    Each node is tied to the smallest one with the same shingle. The nodes of a
-    frequent shingle are dealt out to SPLIT parts first, whose smallest nodes are tied in turn.
+    A set with more shingles of its own than may be missing from a similar one
+    has none: most texts end here. Of the others, two similar sets share one of
+    their first few shingles when these are ordered by the number of documents that have
+    them. Each node is tied to the smallest one with the same shingle. The nodes
+    of a frequent shingle are dealt out to SPLIT parts first, whose smallest nodes are tied in turn.
     """
-    listed = sets.where("rare IS NOT NULL").select("node", "n_rare", F.posexplode("rare").alias("_at", "shingle"))
-    part = F.when(F.col("_at") >= F.col("n_rare"), F.pmod(F.xxhash64("node"), F.lit(SPLIT)) + 1).otherwise(0).cast("short")
-    listed = listed.select("node", "shingle", part.alias("part"))
-    tied = listed.withColumn("least", F.min("node").over(Window.partitionBy("shingle", "part")))
-    tied = checkpointed(
-        tied.where("node <> least OR part > 0")
-        .groupBy("node", "least", F.when(F.col("part") > 0, F.col("shingle")).alias("shingle"))
-        .agg(F.lit(1).alias("_"))
-        .drop("_")
+    often = F.col("shingle").bitwiseAND(4) > 0
+    part = F.when(often, F.pmod(F.xxhash64("node"), F.lit(SPLIT)) + 1).otherwise(0).cast("short")
+    listed = sets.where("listed IS NOT NULL").select("node", F.col("n_shingles").cast("int").alias("n"), F.explode("listed").alias("shingle"))
+    listed = listed.withColumn("part", part)
+    holders = F.count("*").over(Window.partitionBy("shingle", "part"))
+    shared = F.struct(often.alias("often"), F.when(often, 0).otherwise(F.col("docs")).alias("docs"), "shingle", "part")
+    spare = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100).cast("int") + 1
+    first = (
+        listed.withColumn("docs", holders)
+        .groupBy("node", "n", F.col("shingle").bitwiseAND(3).alias("class"))
+        .agg(F.count(F.when(F.col("docs") == 1, 1)).alias("own"), F.sort_array(F.collect_set(F.when((F.col("docs") > 1) | often, shared))).alias("shared"))
+        .where((F.col("own") < spare) & (F.size("shared") > 0))
+        .select("node", F.explode(F.slice("shared", F.lit(1), spare - F.col("own").cast("int"))).alias("s"))
+        .select("node", "s.shingle", "s.part")
     )
+    tied = first.withColumn("least", F.min("node").over(Window.partitionBy("shingle", "part")))
+    tied = checkpointed(tied.select("node", "least", F.when(F.col("part") > 0, F.col("shingle")).alias("shingle")).distinct())
     heads = tied.where("shingle IS NOT NULL").select("shingle", "least").distinct()
     heads = heads.withColumn("first", F.min("least").over(Window.partitionBy("shingle")))
     both = tied.select(F.col("node").alias("a"), F.col("least").alias("b")).unionByName(heads.select(F.col("least").alias("a"), F.col("first").alias("b")))
@@ -213,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     text of fewer than five words is one shingle. Null texts and those without words are linked with nothing.
     Equal ids count as one document; a null id never names a group of others.
 
-    Equal sets are one node. Nodes that share one of their rarest shingles fall into
+    Equal sets are one node. Nodes that share one of their rarest shingles form
     neighbourhoods, and every similar pair lies in one. Whole neighbourhoods are
     searched in one task each, many small ones together. One too large for a task is cut into blocks:
     first the first block is compared with each, which joins nearly all of a large group of
@@ -229,8 +245,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     carriers = sets.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("digest", "doc_id")).alias("carrier"), F.max("n_shingles").alias("n"))
     members = checkpointed(areas.join(carriers, F.col("node") == F.col("_node")).select("node", "area", "n", "carrier"))
     weights = members.groupBy("area").agg(F.sum("n").alias("weight")).select(F.col("area").alias("_area"), "weight")
-    members = members.join(bounded_broadcast(weights), F.col("area") == F.col("_area")).drop("_area")
-    members = checkpointed(members)
+    members = checkpointed(members.join(weights, F.col("area") == F.col("_area")).drop("_area"))
     small = F.col("weight") <= TASK_SHINGLES
     tasks = 1 + (members.where(small).agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES
     placed = members.where(small).select("carrier", "node", F.struct(F.pmod(F.xxhash64("area"), F.lit(tasks)).alias("area"), F.lit(-1).alias("i"), F.lit(-1).alias("j")).alias("task"))
