@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = checkpointed(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct())
     state = None
-    while True:
+    while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _with_least(large)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.text import lower_ascii, strip_space, whole
+from tripline.session import bounded_broadcast, checkpointed
 
 
 def line_key(line: Column) -> Column:
@@ -42,7 +43,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id
     )
     dropped = (
         docs.select(*row, F.posexplode(hashes).alias("_pos", "_line"))
-        .join(common, "_line")
+        .join(bounded_broadcast(checkpointed(common)), "_line")
         .groupBy("_id", "_digest")
         .agg(F.collect_set("_pos").alias("_dropped"))
     )

@@ -69,6 +69,7 @@ SET = T.StructType(
         T.StructField("n_shingles", T.LongType()),
         T.StructField("node", T.LongType()),
         T.StructField("listed", T.ArrayType(T.LongType())),
+        T.StructField("surplus", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -78,13 +79,14 @@ def with_sets(docs: DataFrame, frequent: np.ndarray, text: str, keep: list[str])
 
     ``listed`` has the shingles in the class's share of all. Their lowest two bits tell the class, the next one whether a
     shingle is frequent; of these there are only as many as are needed if the others are too few. It
-    is null for a set that came just before, which is found by that one. An empty set has no node.
+    is null for a set that came just before, which is found by that one. ``surplus`` says for each class how many
+    of them other documents may have before the set can have a similar one. An empty set has no node.
     """
     by_value = np.argsort(frequent)
     values = frequent[by_value]
 
     def work(texts: list[str]) -> list:
-        sizes, nodes, listed = [], [], []
+        sizes, nodes, listed, surplus = [], [], [], []
         seen = set()
         for shingles in shingle_sets(texts):
             n = len(shingles)
@@ -93,20 +95,24 @@ def with_sets(docs: DataFrame, frequent: np.ndarray, text: str, keep: list[str])
             nodes.append(node)
             if not n or node in seen:
                 listed.append(None)
+                surplus.append(None)
                 continue
             seen.add(node)
             at = np.minimum(np.searchsorted(values, shingles), max(len(values) - 1, 0))
             often = values[at] == shingles if len(values) else np.zeros(n, bool)
-            found = []
+            found, over = [], []
             for k, (least, most, share) in enumerate(CLASSES):
+                over.append(0)
                 if least <= n <= most:
                     inside = shingles <= np.uint64(min(int(share * 2**64), 2**64 - 1))
                     some = shingles[inside & ~often]
                     more = shingles[inside & often]
                     more = more[np.argsort(by_value[at[inside & often]])][: max(n - needed(n) + 1 - len(some), 0)]
                     found += [some & ~np.uint64(7) | np.uint64(k), more & ~np.uint64(7) | np.uint64(4 + k)]
+                    over[k] = len(some) + len(more) - (n - needed(n) + 1)
             listed.append(np.concatenate(found).view(np.int64))
-        return [sizes, nodes, listed]
+            surplus.append(over)
+        return [sizes, nodes, listed, surplus]
 
     return with_text_columns(docs, text, SET, lambda: work, keep)
 
@@ -122,17 +128,20 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     """
     often = F.col("shingle").bitwiseAND(4) > 0
     part = F.when(often, F.pmod(F.xxhash64("node"), F.lit(SPLIT)) + 1).otherwise(0).cast("short")
-    listed = sets.where("listed IS NOT NULL").select("node", F.col("n_shingles").cast("int").alias("n"), F.explode("listed").alias("shingle"))
-    listed = listed.withColumn("part", part)
+    listed = sets.where("listed IS NOT NULL").select("node", "surplus", F.explode("listed").alias("shingle"))
+    kind = F.col("shingle").bitwiseAND(3).cast("int")
+    listed = listed.select("node", F.get("surplus", kind).alias("surplus"), "shingle", part.alias("part"))
     holders = F.count("*").over(Window.partitionBy("shingle", "part"))
     shared = F.struct(often.alias("often"), F.when(often, 0).otherwise(F.col("docs")).alias("docs"), "shingle", "part")
-    spare = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100).cast("int") + 1
+    # only shingles that others have too are sent on; the number of a set's own ones follows from theirs
     first = (
         listed.withColumn("docs", holders)
-        .groupBy("node", "n", F.col("shingle").bitwiseAND(3).alias("class"))
-        .agg(F.count(F.when(F.col("docs") == 1, 1)).alias("own"), F.sort_array(F.collect_set(F.when((F.col("docs") > 1) | often, shared))).alias("shared"))
-        .where((F.col("own") < spare) & (F.size("shared") > 0))
-        .select("node", F.explode(F.slice("shared", F.lit(1), spare - F.col("own").cast("int"))).alias("s"))
+        .where((F.col("docs") > 1) | often)
+        .groupBy("node", "surplus", kind.alias("class"))
+        .agg(F.sort_array(F.collect_set(shared)).alias("shared"))
+        .withColumn("more", F.size("shared") - F.col("surplus"))
+        .where("more > 0")
+        .select("node", F.explode(F.slice("shared", F.lit(1), F.col("more"))).alias("s"))
         .select("node", "s.shingle", "s.part")
     )
     tied = first.withColumn("least", F.min("node").over(Window.partitionBy("shingle", "part")))
