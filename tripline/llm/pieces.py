@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -47,45 +48,50 @@ class PieceCoder:
         self.surface = [pieces[i].replace(BLANK, " ").encode() for i in range(n)]
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
-        self.merges: dict[tuple[int, int], tuple[float, int]] = {}
-        for i in plain:
+        # merged pieces by falling score; a pair of neighbours, as one number, leads to the place of its piece there
+        self.by_rank = sorted(plain, key=lambda i: (-processor.get_score(i), i))
+        self.merges: dict[int, int] = {}
+        for rank, i in enumerate(self.by_rank):
             for cut in range(1, len(pieces[i])):
                 left, right = self.ids.get(pieces[i][:cut]), self.ids.get(pieces[i][cut:])
                 if left is not None and right is not None:
-                    self.merges[left, right] = (-processor.get_score(i), i)
+                    self.merges[left << 32 | right] = rank
         self.limit = int(dropout * 2**32)
         self.known: dict[tuple[int, str], bytes] = {}
 
     def segment(self, part: str, key: int) -> list[int]:
         """Ids of one part."""
-        ids, merges, limit = [self.ids.get(c, -1) for c in part], self.merges, self.limit
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        agenda = []
-        for i in range(len(ids) - 1):
-            found = merges.get((ids[i], ids[i + 1]))
-            if found:
-                agenda.append((found[0], i, found[1], ids[i], ids[i + 1]))
+        merge, by_rank, limit = self.merges.get, self.by_rank, self.limit
+        unknown = 1 << 31  # no merge has this id
+        ids = [self.ids.get(c, unknown) for c in part]
+        n = len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # an entry is the merge's rank and the place of its left piece, as one number
+        agenda = [found << 32 | i for i in range(n - 1) if (found := merge(ids[i] << 32 | ids[i + 1])) is not None]
         heapq.heapify(agenda)
         while agenda:
-            _, i, merged, left, right = heapq.heappop(agenda)
+            entry = heapq.heappop(agenda)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if ids[i] != left or j >= len(ids) or ids[j] != right:
+            if j >= n or ids[i] < 0 or merge(ids[i] << 32 | ids[j]) != rank:
                 continue  # one of both has gone into another piece since
+            merged = by_rank[rank]
             if limit and ((merged * 0x9E3779B1 ^ i * 0x85EBCA6B ^ key) * 0xC2B2AE35 >> 7) & 0xFFFFFFFF < limit:
                 continue
-            ids[i], ids[j], after[i] = merged, -2, after[j]
-            if after[j] < len(ids):
-                before[after[j]] = i
-                found = merges.get((merged, ids[after[j]]))
-                if found:
-                    heapq.heappush(agenda, (found[0], i, found[1], merged, ids[after[j]]))
-            if before[i] >= 0:
-                found = merges.get((ids[before[i]], merged))
-                if found:
-                    heapq.heappush(agenda, (found[0], before[i], found[1], ids[before[i]], merged))
+            k, h = after[j], before[i]
+            ids[i], ids[j], after[i] = merged, -1, k
+            if k < n:
+                before[k] = i
+                if (found := merge(merged << 32 | ids[k])) is not None:
+                    heapq.heappush(agenda, found << 32 | i)
+            if h >= 0 and (found := merge(ids[h] << 32 | merged)) is not None:
+                heapq.heappush(agenda, found << 32 | h)
         out, i = [], 0
-        while i < len(ids):
-            out += [ids[i]] if ids[i] >= 0 else [self.bytes[b] for b in part[i].encode("utf-8", "replace")]
+        while i < n:
+            if ids[i] == unknown:
+                out += [self.bytes[b] for b in part[i].encode("utf-8", "replace")]
+            else:
+                out.append(ids[i])
             i = after[i]
         return out
 
@@ -103,7 +109,7 @@ class PieceCoder:
             for part in PART.findall(stretch.replace(" ", BLANK)):
                 found = known.get((key, part))
                 if found is None:
-                    found = known[key, part] = np.array(self.segment(part, key), "<u4").tobytes()
+                    found = known[key, part] = array("I", self.segment(part, key)).tobytes()
                 out.append(found)
         return b"".join(out)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Lengths of the four values that a control byte describes, two bits each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
+LOWER = {c: c + 32 for c in range(65, 91)}
+
 _tokenizers: dict[str, tuple] = {}
 
 
@@ -78,10 +81,20 @@ def decode_blocks(content: bytes) -> Iterator[tuple[list[int | None], np.ndarray
         yield [int(d) if k else None for d, k in zip(numbers, known)], counts.astype(np.int64), by_rank[values]
 
 
+def base_word(word: str) -> tuple[str, ...]:
+    """The word in lower case (A-Z) and, apart, a stop or comma that follows a letter."""
+    if "<" in word:  # may hold the name of a special token, which is taken as written
+        return (word,)
+    word = word.translate(LOWER)
+    # up to U+00FF, a letter is still one letter after the tokenizer has normalised it
+    return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() and word[-2] < "\u0100" else (word,)
+
+
 def word_encoder(tokenizer: str):
     """A function from texts to (ids of each text, all ids), for tokenizers that drop white space and never join words over it.
 
-    Each distinct word goes through the tokenizer once for as long as the worker remembers it.
+    The tokenizer must also ignore case and split letters from the stop or comma
+    after them. Each distinct word then goes through it once, without these, for as long as the worker remembers it.
     """
     if tokenizer not in _tokenizers:
         from tokenizers import Tokenizer
@@ -93,11 +106,14 @@ def word_encoder(tokenizer: str):
         words = [WORD.findall(x) for x in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({w for x in words for w in x if w not in known})
+        bases = {w: base_word(w) for x in words for w in x if w not in known}
+        new = list({part for parts in bases.values() for part in parts if part not in known})
         for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, e in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(e.ids, "<u4").tobytes()
+            some = new[at : at + 10_000]
+            for word, e in zip(some, model.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = array("I", e.ids).tobytes()
+        for word, parts in bases.items():
+            known[word] = b"".join([known[part] for part in parts])
         coded = [b"".join([known[w] for w in x]) for x in words]
         return np.array([len(x) // 4 for x in coded], np.int64), np.frombuffer(b"".join(coded), "<u4")
 
