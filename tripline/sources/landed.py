@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.functions.columns import file_name
+from tripline.sources.storage import open_location
 
 MAGIC = b"PAR1"
 
@@ -157,7 +158,7 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     fields=fields,
                 )
             except Exception as exc:  # any decoding failure marks the entry unreadable
-                row["error"] = f"{type(exc).__name__}: {exc}"[:500]
+                row["error"] = f"{type(exc).__name__}: {exc}"
             rows.append(row)
         profiled = pa.RecordBatch.from_pylist(rows, schema=out_schema)
         yield pa.RecordBatch.from_arrays(
@@ -291,12 +292,12 @@ def _copy_batches(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem, base = open_location(root)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             out_paths, out_uris, out_bytes = [], [], []
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = copy_name(path)
+                name = copy_name(path, content)
                 target = f"{base}/{name}"
                 info = filesystem.get_file_info(target)
                 if info.type != pafs.FileType.File or info.size != len(content):
@@ -317,16 +318,16 @@ def _copy_batches(root: str):
     return run
 
 
-def copy_name(path: str) -> str:
-    """File name of an entry's copy: a hash of its path, so distinct paths never collide."""
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()[:40] + ".parquet"
+def copy_name(path: str, content: bytes) -> str:
+    """File name of an entry's copy: a hash of its path and bytes, so an entry that has changed gets a new copy."""
+    return hashlib.sha256(hashlib.sha256(content).digest() + path.encode("utf-8")).hexdigest()[:40] + ".parquet"
 
 
 def land_copies(files: DataFrame, root: str) -> DataFrame:
     """Write each entry's bytes to ``root`` (shared storage) and return (path, copy_path, copy_bytes).
 
     Used when the file table holds bytes whose original paths are not readable
-    from the cluster. Copies are idempotent: an existing copy of the right size
+    from the cluster. Copies are idempotent: a complete copy of the same bytes
     is kept, and new ones are written under a temporary name and renamed.
     """
     schema = T.StructType(
