@@ -18,7 +18,10 @@ from tripline.sources.tables import read_table
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the fixed rule or a proven cutoff rejects."""
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
-    judged = quality_rules.reject_poor(quality_rules.text_measures(rows), read_table(spark, root, "labels"))
+    # stored, as Spark would otherwise work the measures out again for each place where the verdict names one
+    folder = scratch_dir(spark, "text-measures")
+    quality_rules.text_measures(rows).drop("text").write.parquet(folder)
+    judged = quality_rules.reject_poor(spark.read.parquet(folder), read_table(spark, root, "labels"))
     return judged.where("kept").select("_row.*")
 
 

@@ -166,6 +166,9 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.05, er
 def reject_poor(measured: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with their measures.
 
+    Store ``measured`` (a checkpoint or a written table) before: its expressions
+    are costly, and a filter on the verdict would repeat them many times.
+
     ``labels`` has the document's id and ``quality`` (1 good, 0 poor); labels of
     other documents and null ones are left out, and an id with several
     labels counts with each. Without enough labels to prove a cutoff safe, only
