@@ -29,6 +29,8 @@ from tripline.llm import (
 )
 from pyspark.sql import functions as F
 
+from tripline.session import checkpointed
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def given(request, spark, tables):
@@ -128,7 +130,8 @@ def test_cutoffs_spare_good_documents(spark):
 
     for n, rejected in ((2000, 200), (100, 0)):
         docs = spark.createDataFrame(rows(n), "doc_id long, text string, quality int")
-        out = quality_rules.reject_poor(quality_rules.text_measures(docs.drop("quality")), docs.select("doc_id", "quality"))
+        measured = checkpointed(quality_rules.text_measures(docs.drop("quality")))
+        out = quality_rules.reject_poor(measured, docs.select("doc_id", "quality"))
         assert out.where("NOT kept").count() == rejected == out.where("NOT kept AND doc_id % 10 = 0").count()
 
 
