@@ -16,7 +16,7 @@ from tripline.llm.hashing import BYTE_VALUES, IS_SPACE, joined, mix, word_hashes
 # Learned vectors: one for each slot that words and character sequences are hashed to.
 WORD_SLOTS, GRAM_SLOTS, VECTOR = 1 << 17, 1 << 16, 12
 GRAM_BYTES = 3
-# Labelled documents that are learned from, at most. More change the held-out accuracy by less than a tenth of a percent.
+# Labelled documents that are learned from, at most.
 LEARNED_DOCS = 6000
 PASSES, RATE = 6, 0.6
 
