@@ -1,21 +1,23 @@
-"""Keep a saved daily report current as new monthly files arrive.
+"""Keep a saved daily report current as new batches of trips arrive.
 
 The report is a Parquet table partitioned by (year, month). Beside it, in the
 hidden folder ``_contributions`` (Spark readers skip names starting with '_'),
-each source file's daily partial totals are kept, partitioned by source file.
-The report's first state is captured there once as the ``__base__`` source.
+each batch's daily partial totals are kept, partitioned by the batch's name.
+The report's first state is captured there once as the ``__base__`` batch; a
+row in ``_base_saved`` says that this capture is complete.
 
 Merging a batch of new rows:
 
-1. its daily partials are written to ``_contributions``, replacing any earlier
-   partials of the same source files (dynamic partition overwrite);
+1. its daily partials are written to ``_contributions``, replacing what an
+   earlier merge of the same batch left (dynamic partition overwrite);
 2. every month the batch touches is recomputed as the sum of all contributions
    of that month and written over that month's report partition only.
 
 Both steps are idempotent, so applying the same batch again, or re-running after
-a failure at any point, gives the same report. Late rows in a new file add to
-days already present; untouched months are never rewritten. Only one row per
-(source file, day) is ever stored or shuffled, never trip rows.
+a failure at any point, gives the same report. A file whose rows arrive in two
+batches counts with both. Late rows add to days already present; untouched
+months are never rewritten. Only one row per (batch, day) is ever stored or
+shuffled, never trip rows.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from tripline.session import bounded_broadcast, checkpointed
 from tripline.sources.tables import write_parquet
 from tripline.trips import SUMMED_MEASURES
 
-BASE_SOURCE = "__base__"
+BASE = "__base__"
 KEYS = ["year", "month", "day"]
 COUNTS = ["trip_count", "airport_trip_count"]
 TOTALS = [f"total_{m}" for m in SUMMED_MEASURES]
@@ -42,12 +44,10 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def daily_partials(trips: DataFrame, source: str = "source_file") -> DataFrame:
-    """Daily report measures per (source file, pickup day)."""
-    t = F.col("pickup_datetime")
-    per = trips.groupBy(F.col(source).alias("source"), F.to_date(t).alias("_day")).agg(*report_measures())
+def daily_partials(trips: DataFrame) -> DataFrame:
+    """Daily report measures per pickup day."""
+    per = trips.groupBy(F.to_date("pickup_datetime").alias("_day")).agg(*report_measures())
     return per.select(
-        "source",
         F.year("_day").alias("year"),
         F.month("_day").alias("month"),
         F.dayofmonth("_day").alias("day"),
@@ -73,44 +73,57 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> N
     write_parquet(report.select(*REPORT_SCHEMA.fieldNames()), path, mode=mode, partition_by=["year", "month"])
 
 
-def _contributions_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_contributions"
-
-
-def _contributions_schema() -> T.StructType:
-    return T.StructType([T.StructField("source", T.StringType())] + REPORT_SCHEMA.fields)
-
-
-def _read_contributions(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_hidden(spark: SparkSession, path: str, name: str, schema: T.StructType | str) -> DataFrame | None:
+    """The table kept beside the report under ``name``, or None if it was never written."""
+    folder = f"{path.rstrip('/')}/{name}"
     try:
-        return spark.read.schema(_contributions_schema()).option("basePath", _contributions_path(path)).parquet(
-            _contributions_path(path)
-        )
+        return spark.read.schema(schema).option("basePath", folder).parquet(folder)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
 
 
-def upsert_daily_report(spark: SparkSession, path: str, new_trips: DataFrame, source: str = "source_file") -> DataFrame:
-    """Merge the daily totals of ``new_trips`` into the report saved at ``path`` and return the report."""
-    contributions = _read_contributions(spark, path)
-    if contributions is None:
-        base = spark.read.schema(REPORT_SCHEMA).option("basePath", path).parquet(path)
-        write_parquet(
-            base.select(F.lit(BASE_SOURCE).alias("source"), *REPORT_SCHEMA.fieldNames()),
-            _contributions_path(path),
-            mode="overwrite",
-            partition_by=["source"],
-            dynamic_overwrite=True,
-        )
-    partials = checkpointed(daily_partials(new_trips, source))
-    write_parquet(partials, _contributions_path(path), mode="overwrite", partition_by=["source"], dynamic_overwrite=True)
-    touched = bounded_broadcast(
-        partials.select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct()
+def _save_contribution(rows: DataFrame, path: str, batch: str) -> None:
+    write_parquet(
+        rows.select(F.lit(batch).alias("batch"), *REPORT_SCHEMA.fieldNames()),
+        f"{path.rstrip('/')}/_contributions",
+        mode="overwrite",
+        partition_by=["batch"],
+        dynamic_overwrite=True,
     )
-    all_parts = _read_contributions(spark, path)
+
+
+def _save_base(spark: SparkSession, path: str) -> None:
+    """Capture the report as it was before the first merge, unless that was done completely before."""
+    saved = _read_hidden(spark, path, "_base_saved", "complete boolean")
+    if saved is not None and not saved.isEmpty():
+        return
+    _save_contribution(spark.read.schema(REPORT_SCHEMA).option("basePath", path).parquet(path), path, BASE)
+    # The report changes only after this row is there, so a stop before it lets the next merge start over.
+    write_parquet(spark.range(1).select(F.lit(True).alias("complete")), f"{path.rstrip('/')}/_base_saved", mode="overwrite")
+
+
+def upsert_daily_report(spark: SparkSession, path: str, new_trips: DataFrame, batch: str) -> DataFrame:
+    """Merge the daily totals of ``new_trips`` into the report saved at ``path`` and return the report.
+
+    ``batch`` names these rows: merging a batch of the same name again replaces
+    it, and batches of different names add up.
+    """
+    if batch == BASE:
+        raise ValueError(f"{BASE!r} names the report's first state")
+    _save_base(spark, path)
+    partials = checkpointed(daily_partials(new_trips))
+    schema = T.StructType([T.StructField("batch", T.StringType())] + REPORT_SCHEMA.fields)
+    earlier = _read_hidden(spark, path, "_contributions", schema)
+    months = partials.select("year", "month")
+    if earlier is not None:
+        # months that only an earlier version of this batch had change too
+        months = months.unionByName(earlier.where(F.col("batch") == batch).select("year", "month"))
+    touched = checkpointed(months.distinct().select(F.col("year").alias("_y"), F.col("month").alias("_m")))
+    _save_contribution(partials, path, batch)
+    all_parts = _read_hidden(spark, path, "_contributions", schema)
     same_month = all_parts["year"].eqNullSafe(touched["_y"]) & all_parts["month"].eqNullSafe(touched["_m"])
-    merged = checkpointed(_merge(all_parts.join(touched, same_month, "left_semi")))
+    merged = checkpointed(_merge(all_parts.join(bounded_broadcast(touched), same_month, "left_semi")))
     write_parquet(merged, path, mode="overwrite", partition_by=["year", "month"], dynamic_overwrite=True)
     return read_report(spark, path)
