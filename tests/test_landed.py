@@ -198,14 +198,15 @@ def test_profile_from_storage_equals_profile_from_content(spark, tables, tmp_pat
 
     entries = raw_entries(tables("sf0.1"))
     for i, e in enumerate(entries):
-        # Names keep a space and a percent sign to exercise path decoding.
-        (tmp_path / f"e {i}%_{e['path'].rsplit('/', 1)[-1]}").write_bytes(e["content"])
+        # Names keep a space and an encoded-looking one to exercise path decoding.
+        (tmp_path / f"e {i}%20_{e['path'].rsplit('/', 1)[-1]}").write_bytes(e["content"])
     with_bytes = landed.binary_file_listing(spark, str(tmp_path))
     without = landed.binary_file_listing(spark, str(tmp_path), with_content=False)
     cols = ["file_name", "ok", "num_rows", "num_columns", "num_row_groups", "footer_bytes", "schema_key"]
     a = sorted(tuple(r) for r in landed.parquet_footer_profile(with_bytes).select(*cols).collect())
     b = sorted(tuple(r) for r in landed.parquet_footer_profile(without).select(*cols).collect())
-    assert len(a) == len([n for n in os.listdir(tmp_path) if os.path.getsize(tmp_path / n) > 0])
+    assert [r[0] for r in a] == sorted(os.listdir(tmp_path))
+    assert sum(r[1] for r in a) == sum(footer(e["content"]) is not None for e in entries)
     assert a == b
 
 
@@ -240,7 +241,7 @@ def test_stage_in_place_from_listing_without_bytes(spark, tables, tmp_path):
         (landing / rel).write_bytes(e["content"])
     listing = landed.binary_file_listing(spark, str(landing), with_content=False, recursive=True)
     assert "content" not in listing.columns
-    assert listing.count() == landed.binary_file_listing(spark, str(landing) + "/*", with_content=False).count()
+    assert listing.count() == len(raw_entries(folder))
     staged, skipped = staging.stage_directory(spark, listing, str(tmp_path / "staged"), skip_unreadable=True)
     paths = {r.path for r in listing.collect()}
     got = staged.collect()
@@ -248,7 +249,7 @@ def test_stage_in_place_from_listing_without_bytes(spark, tables, tmp_path):
     expected = [r[1:] for r in staged_rows(folder)]
     assert_same_rows([tuple(r)[1:] for r in got], expected)
     bad = {r.path.rsplit("/", 1)[-1] for r in skipped.collect()}
-    assert bad == {e["path"].rsplit("/", 1)[-1] for e in raw_entries(folder) if footer(e["content"]) is None and e["length"] > 0}
+    assert bad == {e["path"].rsplit("/", 1)[-1] for e in raw_entries(folder) if footer(e["content"]) is None}
 
 
 def test_damaged_pages_pass_the_footer_check_but_fail_reconciliation(spark, tmp_path):
@@ -297,3 +298,34 @@ def test_verify_pages_skips_entries_with_damaged_pages(spark, tables, tmp_path):
     assert [r.path for r in skipped.collect()] == [victim["path"]]
     kept = {e["path"] for e in entries[1:]}
     assert_same_rows([tuple(r) for r in staged.collect()], [r for r in staged_rows(folder) if r[0] in kept])
+
+
+def test_resumed_staging_follows_changed_and_vanished_entries(spark, tables, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tables("sf0.01")
+    entries = [e for e in raw_entries(folder) if footer(e["content"]) is not None and footer(e["content"]).num_rows > 0][:4]
+    changed, gone = entries[0], entries[1]
+
+    def table(contents):
+        rows = [(p, dt.datetime(2025, 1, 1), len(c), bytearray(c)) for p, c in contents.items()]
+        return spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length long, content binary")
+
+    first = {e["path"]: e["content"] for e in entries}
+    target, copies = f"{tmp_path}/staged", f"{tmp_path}/landed"
+    staging.stage_directory(spark, table(first), target, copy_root=copies)
+    # The first entry lands again with as many rows, but other values; the second is no longer there.
+    old = pq.read_table(pa.BufferReader(changed["content"]))
+    out = pa.BufferOutputStream()
+    name = next(c for c in old.column_names if c == "PULocationID")
+    pq.write_table(old.set_column(old.column_names.index(name), name, pa.array([7] * len(old), old.schema.field(name).type)), out)
+    second = first | {changed["path"]: out.getvalue().to_pybytes()}
+    del second[gone["path"]]
+    for _ in range(2):
+        got = staging.resume_staging(spark, table(second), target, copy_root=copies)
+        whole, _ = staging.stage_directory(spark, table(second), f"{tmp_path}/whole", copy_root=copies, mode="overwrite")
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in whole.collect()])
+        assert {r.PULocationID for r in got.where(got.source_path == changed["path"]).collect()} == {7}

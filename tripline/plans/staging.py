@@ -34,6 +34,8 @@ from tripline.sources.tables import write_parquet
 from tripline.trips import TRIP_SCHEMA, staged_schema
 
 SOURCE_PATH = "source_path"
+# Folder beside the staged partitions that says which version of each entry they hold; Spark's readers skip it.
+ENTRIES = "_entries"
 
 
 class UnreadableEntriesError(RuntimeError):
@@ -74,7 +76,7 @@ def plan_inputs(
     locations = None
     if copy_root is not None:
         framed = files.where(landed.framed_as_parquet("content"))
-        keep = bounded_broadcast(ok.select("path"), max_rows=5_000_000)
+        keep = bounded_broadcast(ok.select("path"))
         copies = landed.land_copies(framed.join(keep, "path", "left_semi"), copy_root)
         # The copy table is small (one row per file); materialise it once so the
         # side effect is not repeated when the plan is re-evaluated.
@@ -102,7 +104,6 @@ def _copy_names(locations: DataFrame) -> DataFrame:
     """Copy file name to source path; one row per file, broadcast when its size is proven small."""
     return bounded_broadcast(
         locations.select(F.col("path").alias(SOURCE_PATH), F.substring_index("copy_path", "/", -1).alias("_copy_name")),
-        max_rows=5_000_000,
     )
 
 
@@ -182,18 +183,31 @@ def stage_directory(
     profile = checkpointed(mark_damaged_pages(profile, files) if verify_pages else profile)
     plan = plan_inputs(files, profile, copy_root, skip_unreadable)
     write_parquet(staged_rows(spark, plan, strict), target, mode=mode, partition_by=[SOURCE_PATH])
+    _note_staged(_entry_versions(files), profile.where("ok"), target)
     return read_staged(spark, target), plan.skipped
 
 
-def staged_row_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Rows per source path already present in a staging target (answered from footers)."""
+def _entry_versions(files: DataFrame) -> DataFrame:
+    """Per entry a value that changes with its bytes: their digest, or size and time where only these are listed."""
+    version = F.sha2("content", 256) if "content" in files.columns else F.concat_ws(" ", "length", "modified_at")
+    return files.select("path", version.alias("version"))
+
+
+def _note_staged(versions: DataFrame, staged: DataFrame, target: str) -> None:
+    """Record beside the staged table which version of each entry it now holds."""
+    noted = versions.join(staged.select("path"), "path", "left_semi").withColumn("noted_at", F.current_timestamp())
+    write_parquet(noted, f"{target.rstrip('/')}/{ENTRIES}", mode="append")
+
+
+def _noted(spark: SparkSession, target: str) -> DataFrame:
+    schema = "path string, version string, noted_at timestamp"
     try:
-        return read_staged(spark, target).groupBy(SOURCE_PATH).agg(F.count(F.lit(1)).alias("staged_rows"))
+        notes = spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{ENTRIES}")
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            schema = T.StructType([T.StructField(SOURCE_PATH, T.StringType()), T.StructField("staged_rows", T.LongType())])
-            return spark.createDataFrame([], schema)
-        raise
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        notes = spark.createDataFrame([], schema)
+    return notes.groupBy("path").agg(F.max_by("version", "noted_at").alias("staged_version"))
 
 
 def resume_staging(
@@ -206,28 +220,26 @@ def resume_staging(
 ) -> DataFrame:
     """Finish a staging run that stopped part-way, ending with the table one full run would give.
 
-    An entry counts as staged only when its partition holds exactly the row
-    count its footer declares. Entries with no partition or a partial one are
-    staged again with dynamic partition overwrite, which replaces just their
+    An entry counts as staged only when the notes beside the table name its
+    present version; they are written after the rows. All other entries are
+    staged with dynamic partition overwrite, which replaces just their
     partitions; complete partitions are not touched. Running it again after a
-    success stages nothing.
+    success stages nothing. Partitions of entries that have vanished or become
+    unreadable stay in storage but are left out of the returned table.
     """
     profile = checkpointed(landed.parquet_footer_profile(files))
-    done = staged_row_counts(spark, target)
-    todo_profile = profile.join(
-        done.withColumnRenamed(SOURCE_PATH, "path"), "path", "left"
-    ).where(~F.col("ok") | F.col("staged_rows").isNull() | (F.col("staged_rows") != F.col("num_rows")))
-    todo_profile = todo_profile.where(~F.col("ok") | (F.col("num_rows") > 0) | F.col("staged_rows").isNotNull())
-    todo_profile = checkpointed(todo_profile.drop("staged_rows"))
-    if todo_profile.where(F.col("ok")).limit(1).count() == 0:
-        check_readable(profile, skip_unreadable)
-        return read_staged(spark, target)
-    todo_paths = bounded_broadcast(todo_profile.select("path"), max_rows=5_000_000)
-    plan = plan_inputs(files.join(todo_paths, "path", "left_semi"), todo_profile, copy_root, skip_unreadable)
-    write_parquet(
-        staged_rows(spark, plan), target, mode="overwrite", partition_by=[SOURCE_PATH], dynamic_overwrite=True
-    )
-    return read_staged(spark, target)
+    versions = checkpointed(_entry_versions(files))
+    todo = versions.join(_noted(spark, target), "path", "left").where(~F.col("version").eqNullSafe(F.col("staged_version")))
+    todo_profile = checkpointed(profile.join(todo.select("path"), "path", "left_semi"))
+    check_readable(profile, skip_unreadable)
+    if not todo_profile.where("ok").isEmpty():
+        todo_paths = bounded_broadcast(todo_profile.select("path"))
+        plan = plan_inputs(files.join(todo_paths, "path", "left_semi"), todo_profile, copy_root, skip_unreadable)
+        rows = staged_rows(spark, plan)
+        write_parquet(rows, target, mode="overwrite", partition_by=[SOURCE_PATH], dynamic_overwrite=True)
+        _note_staged(versions, todo_profile.where("ok"), target)
+    present = profile.where("ok AND num_rows > 0").select(F.col("path").alias(SOURCE_PATH))
+    return read_staged(spark, target).join(bounded_broadcast(present), SOURCE_PATH, "left_semi")
 
 
 def stage_file(

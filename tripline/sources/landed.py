@@ -15,9 +15,11 @@ contents never leave the JVM for an audit.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.functions.columns import file_name
-from tripline.sources.storage import open_location
+from tripline.sources.storage import open_listed, open_location
 
 MAGIC = b"PAR1"
 
@@ -64,7 +66,9 @@ def binary_file_listing(
     Without ``with_content`` the listing carries no bytes: Spark then reads
     only file metadata, and ``parquet_footer_profile`` fetches each file's tail
     from storage instead. ``recursive`` also lists files in nested folders
-    (one per crawl, say).
+    (one per crawl, say). Spark's scans skip empty files; these are added
+    from the list of names that Spark has planned the scan with, and have no
+    ``modified_at``.
     """
     reader = spark.read.format("binaryFile")
     if glob:
@@ -73,7 +77,13 @@ def binary_file_listing(
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.load(folder)
     cols = ["path", F.col("modificationTime").alias("modified_at"), "length"]
-    return df.select(*cols, "content") if with_content else df.select(*cols)
+    found = df.select(*cols, "content") if with_content else df.select(*cols)
+    names = [(re.sub("^file:/+", "file:/", unquote(x)),) for x in df.inputFiles()]
+    empty = spark.createDataFrame(names, "path string").join(df.select("path"), "path", "left_anti")
+    empty = empty.withColumn("length", F.lit(0).cast("long"))
+    if with_content:
+        empty = empty.withColumn("content", F.lit(b""))
+    return found.unionByName(empty, allowMissingColumns=True)
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
@@ -209,34 +219,14 @@ def _arrow_profile_schema() -> pa.Schema:
     )
 
 
-def storage_path(path: str) -> str:
-    """A listing path as a URI PyArrow's filesystem layer opens.
-
-    ``file:/x`` becomes ``file:///x``, ``s3a://`` becomes ``s3://``, and the path
-    is percent-encoded exactly once whether or not the listing encoded it.
-    """
-    from urllib.parse import quote, unquote
-
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:") :]
-    if path.startswith("s3a://") or path.startswith("s3n://"):
-        path = "s3://" + path[6:]
-    scheme, sep, rest = path.partition("://")
-    if not sep:
-        return "file://" + quote(unquote(path), safe="/")
-    return f"{scheme}{sep}{quote(unquote(rest), safe='/')}"
-
-
 def _read_tails(batches: Iterator[pa.RecordBatch], first_read: int = 64 << 10) -> Iterator[pa.RecordBatch]:
     """Per listed file: fetch the head magic and the footer from storage, as ``footer_slices`` would."""
-    from pyarrow import fs as pafs
-
     for batch in batches:
         lengths, footers = [], []
         for path in batch.column("path").to_pylist():
             flen, footer = None, None
             try:
-                filesystem, p = pafs.FileSystem.from_uri(storage_path(path))
+                filesystem, p = open_listed(path)
                 with filesystem.open_input_file(p) as f:
                     size = f.size()
                     if size >= 12 and f.read_at(4, 0) == MAGIC:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
 
 def open_location(uri: str):
@@ -18,6 +19,12 @@ def open_location(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def open_listed(path: str):
+    """As ``open_location``, for a path as Spark lists files: every character stands for itself, a ``%`` too."""
+    scheme, mark, rest = path.partition("://")
+    return open_location(f"{scheme}://{quote(rest)}" if mark and scheme != "file" else path)
+
+
 def write_whole(filesystem, path: str, parts) -> None:
     """Write ``parts`` (bytes-like) to ``path`` under another name first, so that no reader ever sees half a file."""
     folder, _, name = path.rpartition("/")
