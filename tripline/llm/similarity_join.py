@@ -18,8 +18,8 @@ from tripline.session import bounded_broadcast, checkpointed, scratch_dir
 
 # Two texts are linked from this many hundredths of common shingles on.
 LEAST_PERCENT = 80
-# Shingles that are compared in one task, about.
-TASK_SHINGLES = 1_000_000
+# Shingles of one group that are compared in one task, at most, and the parts of it that small groups are put together to.
+TASK_SHINGLES, TASKS_SHARE = 1_000_000, 8
 # Frequent shingles are recognised in stretches of so many shingles, if so many documents of a stretch have them; the most frequent are kept.
 STRETCH_SHINGLES, STRETCH_DOCS, FREQUENT = 4_000_000, 8, 1 << 18
 # Parts that the documents with one frequent shingle are dealt out to.
@@ -187,24 +187,29 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         counts = length[short]
         places = np.repeat(begins[own[short]] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         times = np.bincount(lists[places], minlength=x)
-        left = np.flatnonzero((times >= least - aside) & (sizes[: len(times)] >= least))
+        # what sets of both sizes must have in common to be similar
+        least_common = LEAST_PERCENT * (sizes[: len(times)] + sizes[x])
+        left = np.flatnonzero((times > 0) & ((100 + LEAST_PERCENT) * (times + aside) >= least_common))
         left = left[np.argsort(-times[left], kind="stable")]
+        _, first = np.unique(root[left], return_index=True)
+        at_once = 16
         while len(left):
-            # the likeliest of each group first; the others only if it isn't similar
-            _, first = np.unique(root[left], return_index=True)
+            # the likeliest of each group first; the others, more and more at once, only if it isn't similar
             now = left[first]
             common = times[now].copy()
             if len(long):
                 wanted = (long[:, None] * len(order) + now[None, :]).ravel()
                 at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
                 common += (entries[at] == wanted).reshape(len(long), -1).sum(axis=0)
-            similar = now[100 * common >= LEAST_PERCENT * (sizes[now] + sizes[x] - common)]
+            similar = now[(100 + LEAST_PERCENT) * common >= least_common[now]]
             left = np.delete(left, first)
             if len(similar):
-                joined = np.isin(root, root[similar])
-                out += [(order[x], order[y]) for y in similar]
-                root[joined] = root[x]
+                groups, one_of_each = np.unique(root[similar], return_index=True)
+                out += [(order[x], order[y]) for y in similar[one_of_each]]
+                root[np.isin(root, groups)] = root[x]
                 left = left[root[left] != root[x]]
+            first = np.arange(min(at_once, len(left)))
+            at_once *= 2
     return out
 
 
@@ -256,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     weights = members.groupBy("area").agg(F.sum("n").alias("weight")).select(F.col("area").alias("_area"), "weight")
     members = checkpointed(members.join(weights, F.col("area") == F.col("_area")).drop("_area"))
     small = F.col("weight") <= TASK_SHINGLES
-    tasks = 1 + (members.where(small).agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES
+    tasks = 1 + TASKS_SHARE * (members.where(small).agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES
     placed = members.where(small).select("carrier", "node", F.struct(F.pmod(F.xxhash64("area"), F.lit(tasks)).alias("area"), F.lit(-1).alias("i"), F.lit(-1).alias("j")).alias("task"))
     links = checkpointed(_links_within(_with_text(placed, docs)))
     large = members.where(~small)
