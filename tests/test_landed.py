@@ -329,3 +329,16 @@ def test_resumed_staging_follows_changed_and_vanished_entries(spark, tables, tmp
         whole, _ = staging.stage_directory(spark, table(second), f"{tmp_path}/whole", copy_root=copies, mode="overwrite")
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in whole.collect()])
         assert {r.PULocationID for r in got.where(got.source_path == changed["path"]).collect()} == {7}
+
+
+def test_report_on_a_real_landing_folder(spark, tables, tmp_path):
+    folder = tables("sf0.01")
+    for e in raw_entries(folder):
+        target = tmp_path / "landing" / e["path"].split("/data/landing/", 1)[1]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(e["content"])
+    got = jobs.landing_folder_report(spark, str(tmp_path / "landing"), str(tmp_path / "work"))
+    expected = jobs.raw_to_daily_report(spark, folder)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], ordered=True)
+    skipped = spark.read.parquet(str(tmp_path / "work" / "skipped")).count()
+    assert skipped == sum(footer(e["content"]) is None for e in raw_entries(folder))

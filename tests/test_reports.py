@@ -10,6 +10,7 @@ from tripline.operators import lookups, quality, reports
 
 CASES = [
     (jobs.daily_totals, reports.DAILY_TOTALS_SQL, True),
+    (jobs.saved_daily_totals, reports.DAILY_TOTALS_SQL, True),
     (jobs.monthly_totals, reports.MONTHLY_TOTALS_SQL, True),
     (jobs.location_stats, reports.PICKUP_LOCATION_STATS_SQL, False),
     (jobs.dropoff_location_stats, reports.DROPOFF_LOCATION_STATS_SQL, False),
@@ -43,6 +44,11 @@ CASES = [
 ]
 
 
+def test_weekly_sums_scan_the_trips_once(spark, tables):
+    plan = jobs.rolling_weekly_trips(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql(spark, tables, table_set, job, sql, ordered):

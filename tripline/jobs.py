@@ -347,6 +347,18 @@ def raw_to_daily_report(spark: SparkSession, root: str, work: str | None = None)
     staged, skipped = staging.stage_directory(
         spark, _files(spark, root), f"{work}/staged", copy_root=f"{work}/landed", skip_unreadable=True
     )
+    return _saved_report(spark, skipped, work)
+
+
+def landing_folder_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The same main job for real files: ``root`` is the landing folder, whose files are read in place."""
+    work = work or scratch_dir(spark, "landing-folder-report")
+    files = landed.binary_file_listing(spark, root, with_content=False, recursive=True)
+    _, skipped = staging.stage_directory(spark, files, f"{work}/staged", skip_unreadable=True)
+    return _saved_report(spark, skipped, work)
+
+
+def _saved_report(spark: SparkSession, skipped: DataFrame, work: str) -> DataFrame:
     write_parquet(skipped, f"{work}/skipped")
     write_parquet(reports.daily_totals(staging.read_staged(spark, f"{work}/staged")).coalesce(1), f"{work}/daily_totals")
     return reports.sort_by_date(spark.read.parquet(f"{work}/daily_totals"))
@@ -433,6 +445,14 @@ def discover_ingest_audit(spark: SparkSession, root: str, work: str | None = Non
     return spark.read.parquet(f"{work}/fields")
 
 
+def land_and_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Discovery job with real downloads: land every dataset file the catalogue links to below ``work``
+    and return the field comparison. Fails at the end if any link did not land.
+    """
+    work = work or scratch_dir(spark, "land-and-audit")
+    return discovery.fetch_and_audit(spark, _pages(spark, root), f"{work}/landed", work).fields
+
+
 # Transfer log
 
 

@@ -229,14 +229,15 @@ def rolling_weekly_trips(trips: DataFrame, days: int = 7) -> DataFrame:
     """Per pickup date with trips: that day's trips and those of the ``days`` calendar days ending on it.
 
     Each day's count is sent to the ``days`` dates it contributes to and summed
-    there, a distributed range sum with no unpartitioned window.
+    there, a distributed range sum with one scan and no unpartitioned window.
     """
-    per_day = trips_per_day(trips)
-    spread = per_day.select(
+    spread = trips_per_day(trips).select(
         "pickup_date", "n_trips", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset")
-    ).select(F.date_add("pickup_date", F.col("_offset")).alias("pickup_date"), "n_trips")
-    window_sum = spread.groupBy("pickup_date").agg(F.sum("n_trips").alias("trips_7d"))
-    return per_day.join(window_sum, "pickup_date").select("pickup_date", "n_trips", "trips_7d")
+    )
+    sums = spread.groupBy(F.date_add("pickup_date", F.col("_offset")).alias("pickup_date")).agg(
+        F.sum(F.when(F.col("_offset") == 0, F.col("n_trips"))).alias("n_trips"), F.sum("n_trips").alias("trips_7d")
+    )
+    return sums.where(F.col("n_trips").isNotNull())
 
 
 def trip_distance_histogram(trips: DataFrame, cap: int = 30) -> DataFrame:

@@ -14,13 +14,15 @@ download target), not rows; with the RocksDB state store provider
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.reports import report_measures
 from tripline.operators.transfers import TARGET
-from tripline.session import checkpointed
 from tripline.sources.landed import parquet_footer_profile
 
 # Keys each aggregate result is upserted by, and its bucket count: one row per
@@ -31,7 +33,8 @@ TRANSFER_KEYS = list(TARGET)
 SMALL_RESULT_BUCKETS = 8
 TARGET_BUCKETS = 64
 
-BUCKET = "_bucket"
+# Partition columns of an aggregate's table, and the folder beside them that names each bucket's current version.
+BUCKET, VERSION, VERSIONS = "_bucket", "_version", "_versions"
 
 
 def read_arriving(spark, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,15 +106,38 @@ def streaming_footer_audit(files: DataFrame) -> DataFrame:
     )
 
 
+def _current_versions(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest complete version of each bucket of ``target``, or None if nothing was merged there."""
+    try:
+        notes = spark.read.schema(f"{BUCKET} int, {VERSION} string").parquet(f"{target}/{VERSIONS}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return notes.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+
+
+def _current_rows(spark: SparkSession, target: str, versions: DataFrame) -> DataFrame:
+    # one row for each bucket, so this side never grows with the table
+    return spark.read.parquet(target).join(F.broadcast(versions), [BUCKET, VERSION], "left_semi").drop(VERSION)
+
+
+def _switch_to(spark: SparkSession, target: str, version: str, buckets: list[int]) -> None:
+    """Make ``version`` the current one of ``buckets``: one small file, which is there as a whole or not at all."""
+    notes = spark.createDataFrame([(b, version) for b in buckets], f"{BUCKET} int, {VERSION} string")
+    notes.coalesce(1).write.mode("append").parquet(f"{target}/{VERSIONS}")
+
+
 def upsert_buckets(batch: DataFrame, target: str, keys: list[str], buckets: int = 64) -> None:
-    """Replace the rows of ``batch``'s keys in the Parquet table ``target``, touching only their buckets.
+    """Replace the rows of ``batch``'s keys in the Parquet table ``target``, writing only their buckets anew.
 
     The table is partitioned by a hash bucket of the keys. Existing rows of the
     touched buckets are read (partition-pruned), rows whose keys the batch
-    updates are dropped with a null-safe anti join, the batch rows are added,
-    and the result is checkpointed and written over just those buckets. A
-    replayed micro-batch carries the same full values, so it writes the same
-    rows again.
+    updates are dropped with a null-safe anti join, and the result is written as
+    a new version of these buckets. Readers go on with the older one until the
+    new one is complete, so a stop at any time loses nothing. A replayed
+    micro-batch carries the same full values and only makes an equal version.
+    Older versions stay in storage.
     """
     spark = batch.sparkSession
     rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
@@ -119,31 +145,27 @@ def upsert_buckets(batch: DataFrame, target: str, keys: list[str], buckets: int
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        merged = rows
-        try:
-            existing = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            existing = None
-        if existing is not None:
+        merged, number = rows, 0
+        versions = _current_versions(spark, target)
+        if versions is not None:
+            number = int(versions.agg(F.max(VERSION)).first()[0].split("-")[0][1:]) + 1
+            existing = _current_rows(spark, target, versions).where(F.col(BUCKET).isin(touched))
             updated = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-            same = None
+            same = F.lit(True)
             for k in keys:
-                cond = existing[k].eqNullSafe(updated[f"_new_{k}"])
-                same = cond if same is None else same & cond
+                same = same & existing[k].eqNullSafe(updated[f"_new_{k}"])
             merged = existing.join(updated, same, "left_anti").unionByName(rows)
-        # Rows that include the table's own old rows are materialised before that table is overwritten.
-        out = checkpointed(merged) if existing is not None else merged
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
+        version = f"v{number:012d}-{uuid.uuid4().hex[:8]}"
+        merged.write.partitionBy(BUCKET).parquet(f"{target}/{VERSION}={version}")
+        _switch_to(spark, target, version, touched)
     finally:
         rows.unpersist()
 
 
-def read_result(spark, target: str) -> DataFrame:
-    """A result table written by ``run_to_table``, without its bucket column."""
-    df = spark.read.parquet(target)
-    return df.drop(BUCKET) if BUCKET in df.columns else df
+def read_result(spark: SparkSession, target: str) -> DataFrame:
+    """A result table written by ``run_to_table``: its current rows, without the columns it is partitioned by."""
+    versions = _current_versions(spark, target)
+    return spark.read.parquet(target) if versions is None else _current_rows(spark, target, versions).drop(BUCKET)
 
 
 def run_to_table(
