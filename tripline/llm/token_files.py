@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from array import array
@@ -25,7 +24,6 @@ BLOCK_IDS, FILE_BYTES = 1 << 20, 64 << 20
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 600_000
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Lengths of the four values that a control byte describes, two bits each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
@@ -103,18 +101,19 @@ def word_encoder(tokenizer: str):
     model, known = _tokenizers[tokenizer]
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [WORD.findall(x) for x in texts]
+        # bytes, unlike strings, are split at ASCII white space only
+        words = [x.encode("utf-8", "replace").split() for x in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        bases = {w: base_word(w) for x in words for w in x if w not in known}
+        bases = {w: [part.encode() for part in base_word(w.decode())] for w in set().union(*words).difference(known)}
         new = list({part for parts in bases.values() for part in parts if part not in known})
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for word, e in zip(some, model.encode_batch_fast(some, add_special_tokens=False)):
+            for word, e in zip(some, model.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)):
                 known[word] = array("I", e.ids).tobytes()
         for word, parts in bases.items():
             known[word] = b"".join([known[part] for part in parts])
-        coded = [b"".join([known[w] for w in x]) for x in words]
+        coded = [b"".join(map(known.__getitem__, x)) for x in words]
         return np.array([len(x) // 4 for x in coded], np.int64), np.frombuffer(b"".join(coded), "<u4")
 
     return encode
