@@ -251,6 +251,31 @@ def test_pieces_vary_and_decode(spark, given, odd, empty):
     assert pieces.with_pieces(empty, model).count() == 0
 
 
+def test_each_text_and_place_has_its_own_pieces(spark):
+    model, word = queries.tokenizer_path(queries.PIECE_MODEL), " internationalisation"
+    coder = pieces.PieceCoder(model, 0.1)
+    ids = np.frombuffer(coder.encode(word * 200, 1), "<u4").tolist()
+    assert len(set("|".join(coder.surface[i].decode() for i in ids).split("| "))) > 10
+    docs = spark.createDataFrame([(i, f"{i}{word * 200}") for i in range(40)], "doc_id long, text string")
+    rows = [r for s in range(3) for r in pieces.with_pieces(docs, model, seed=s).collect()]
+    assert all(r.lossless for r in rows) and len({tuple(r.ids[-300:]) for r in rows}) == 120
+
+
+def test_long_and_short_parts_merge_alike(monkeypatch):
+    model, text, found = queries.tokenizer_path(queries.PIECE_MODEL), "unbelievable internationalisation, 日本語 " * 50, []
+    for limit in (0, 1000):
+        monkeypatch.setattr(pieces, "SHORT_PART", limit)
+        found.append(pieces.PieceCoder(model, 0.2).encode(text, 7))
+    assert found[0] == found[1]
+
+
+def test_copies_of_a_document_have_different_pieces(spark):
+    row = (1, "several different segmentations of the very same document " * 20, "en", "s1")
+    docs = spark.createDataFrame([row] * 3, "doc_id long, text string, lang string, source string")
+    first, again = (sorted(r.ids for r in corpus_pipeline.encode_pieces(spark, docs, "").collect()) for _ in range(2))
+    assert first == again and len({tuple(x) for x in first}) == 3
+
+
 def test_token_files_round_trip(spark, given, odd, empty):
     from tokenizers import Tokenizer
 

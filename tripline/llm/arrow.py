@@ -29,12 +29,13 @@ def text_parts(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatc
 
 
 def with_text_columns(
-    docs: DataFrame, text: str, added: T.StructType, start: Callable[[], Callable[[list[str]], list]], keep: list[str]
+    docs: DataFrame, text: str, added: T.StructType, start: Callable[[], Callable[..., list]], keep: list[str], also: list[str] = []
 ) -> DataFrame:
     """Columns ``keep`` of ``docs`` and those that Python makes from the texts.
 
     ``start`` runs once in each task and returns the function that gets a list of
-    texts and returns one column (a list or Arrow array) for each field of ``added``.
+    texts, and one of values for each column of ``also``, and returns one column
+    (a list or Arrow array) for each field of ``added``.
     """
     kept = [c for c in keep if c not in added.fieldNames()]
     types = [to_arrow_type(f.dataType) for f in added]
@@ -43,8 +44,8 @@ def with_text_columns(
         work = start()
         for batch in batches:
             for part, texts in text_parts(batch, text):
-                new = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(work(texts), types)]
+                new = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(work(texts, *(part.column(c).to_pylist() for c in also)), types)]
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], *new], names=[*kept, *added.fieldNames()])
 
     schema = T.StructType([*[docs.schema[c] for c in kept], *added])
-    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*kept, text, *also])).mapInArrow(run, schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import re
-import zlib
 from array import array
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +16,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.llm.arrow import with_text_columns
+from tripline.llm.hashing import mix
 
 BLANK = "▁"  # stands for a blank inside pieces
 # Leading blanks go with the word after them; no piece reaches over the end of such a part.
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-# Parts whose ids a worker remembers.
+# Parts whose ids without dropout a worker remembers.
 REMEMBERED_PARTS = 600_000
+# Longer parts keep their merges in a heap; for shorter ones, looking through a list is faster.
+SHORT_PART = 64
+NEVER = 1 << 60
 
 _coders: dict[tuple, PieceCoder] = {}
 
 
+def text_key(text: str, seed: int, copy: int) -> int:
+    """A 64-bit key that depends on the whole text, the seed and the number of the copy."""
+    digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8, key=f"{seed} {copy}".encode())
+    return int.from_bytes(digest.digest(), "little")
+
+
 class PieceCoder:
-    """Byte-pair merges of a SentencePiece model, of which a keyed hash skips some.
+    """Byte-pair merges of a SentencePiece model, each of which is left out with the chance ``dropout``.
 
-    For each part of a text, an agenda holds the merges that its neighbouring
-    pieces allow, best score first. When one comes up, it is left out if the
-    hash of the key, the merged piece and its place is among the lowest
-    ``dropout`` of all. Keys give different segmentations of the same text; one key always gives the same.
+    In each part of a text, the merges that its neighbouring pieces allow come up
+    one after the other, best score first. Which of them are left out is drawn for
+    the text as a whole, from a key: a word that occurs again has draws of its own,
+    and the same text and key always give the same ids.
     Dropout 0 gives the model's own segmentation. Every segmentation decodes to the text.
     """
 
@@ -48,6 +60,7 @@ class PieceCoder:
         self.surface = [pieces[i].replace(BLANK, " ").encode() for i in range(n)]
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
+        self.lengths = [len(x) for x in pieces]
         # merged pieces by falling score; a pair of neighbours, as one number, leads to the place of its piece there
         self.by_rank = sorted(plain, key=lambda i: (-processor.get_score(i), i))
         self.merges: dict[int, int] = {}
@@ -56,61 +69,102 @@ class PieceCoder:
                 left, right = self.ids.get(pieces[i][:cut]), self.ids.get(pieces[i][cut:])
                 if left is not None and right is not None:
                     self.merges[left << 32 | right] = rank
-        self.limit = int(dropout * 2**32)
-        self.known: dict[tuple[int, str], bytes] = {}
-
-    def segment(self, part: str, key: int) -> list[int]:
-        """Ids of one part."""
-        merge, by_rank, limit = self.merges.get, self.by_rank, self.limit
+        self.dropout = dropout
+        self.known: dict[str, bytes] = {}  # a part's ids without dropout
+        self.n_merges: dict[str, int] = {}  # the merges that lead to them
+
+    def _gaps(self, key: int) -> Iterator[int]:
+        """How many merges are made before each one that is left out."""
+        if not self.dropout:
+            yield from repeat(NEVER)
+        with np.errstate(divide="ignore"):
+            scale = np.log1p(-self.dropout)
+        at = 0
+        while True:
+            draws = mix(np.arange(at, at + 128, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key))
+            yield from (np.log(((draws >> np.uint64(12)) + 0.5) * 2.0**-52) / scale).astype(np.int64).tolist()
+            at += 128
+
+    def segment(self, part: str, left: int, gaps: Iterator[int]) -> tuple[list[int], int]:
+        """Ids of one part, and how many merges are still to be made before one is left out; ``left`` is that number at its start."""
         unknown = 1 << 31  # no merge has this id
         ids = [self.ids.get(c, unknown) for c in part]
-        n = len(ids)
+        ids, left = (self._merge_short if len(ids) <= SHORT_PART else self._merge_long)(ids, left, gaps)
+        if unknown in ids:
+            # pieces are as long as their text, so the unknown characters are found by counting
+            out, at = [], 0
+            for i in ids:
+                out += [self.bytes[b] for b in part[at].encode("utf-8", "replace")] if i == unknown else [i]
+                at += 1 if i == unknown else self.lengths[i]
+            ids = out
+        return ids, left
+
+    def _merge_short(self, ids: list[int], left: int, gaps: Iterator[int]) -> tuple[list[int], int]:
+        merge, by_rank = self.merges.get, self.by_rank
+        ranks = [merge(a << 32 | b, NEVER) for a, b in zip(ids, ids[1:])]
+        ranks.append(NEVER)
+        while (rank := min(ranks)) != NEVER:
+            i = ranks.index(rank)
+            if not left:
+                ranks[i], left = NEVER, next(gaps)
+                continue
+            left -= 1
+            ids[i] = merged = by_rank[rank]
+            del ids[i + 1], ranks[i]
+            if i + 1 < len(ids):
+                ranks[i] = merge(merged << 32 | ids[i + 1], NEVER)
+            if i:
+                ranks[i - 1] = merge(ids[i - 1] << 32 | merged, NEVER)
+        return ids, left
+
+    def _merge_long(self, ids: list[int], left: int, gaps: Iterator[int]) -> tuple[list[int], int]:
+        merge, by_rank, n = self.merges.get, self.by_rank, len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        # an entry is the merge's rank and the place of its left piece, as one number
-        agenda = [found << 32 | i for i in range(n - 1) if (found := merge(ids[i] << 32 | ids[i + 1])) is not None]
+        # an entry is the merge's rank and the places of its two pieces
+        agenda = [(found, i, i + 1, ids[i], ids[i + 1]) for i in range(n - 1) if (found := merge(ids[i] << 32 | ids[i + 1])) is not None]
         heapq.heapify(agenda)
         while agenda:
-            entry = heapq.heappop(agenda)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
-            j = after[i]
-            if j >= n or ids[i] < 0 or merge(ids[i] << 32 | ids[j]) != rank:
+            rank, i, j, a, b = heapq.heappop(agenda)
+            if ids[i] != a or ids[j] != b:
                 continue  # one of both has gone into another piece since
-            merged = by_rank[rank]
-            if limit and ((merged * 0x9E3779B1 ^ i * 0x85EBCA6B ^ key) * 0xC2B2AE35 >> 7) & 0xFFFFFFFF < limit:
+            if not left:
+                left = next(gaps)
                 continue
-            k, h = after[j], before[i]
+            left -= 1
+            k, h, merged = after[j], before[i], by_rank[rank]
             ids[i], ids[j], after[i] = merged, -1, k
             if k < n:
                 before[k] = i
                 if (found := merge(merged << 32 | ids[k])) is not None:
-                    heapq.heappush(agenda, found << 32 | i)
+                    heapq.heappush(agenda, (found, i, k, merged, ids[k]))
             if h >= 0 and (found := merge(ids[h] << 32 | merged)) is not None:
-                heapq.heappush(agenda, found << 32 | h)
-        out, i = [], 0
-        while i < n:
-            if ids[i] == unknown:
-                out += [self.bytes[b] for b in part[i].encode("utf-8", "replace")]
-            else:
-                out.append(ids[i])
-            i = after[i]
-        return out
+                heapq.heappush(agenda, (found, h, i, ids[h], merged))
+        return [i for i in ids if i >= 0], left
 
     def encode(self, text: str, key: int) -> bytes:
         """Ids of a text as little-endian 32-bit numbers. The sign that stands for blanks is itself written in bytes."""
-        known = self.known
+        known, n_merges, gaps = self.known, self.n_merges, self._gaps(key)
         if len(known) > REMEMBERED_PARTS:
             known.clear()
-        out = []
+            n_merges.clear()
+        out, left = [], next(gaps)
         for nth, stretch in enumerate(text.split(BLANK)):
             if nth:
                 out.append(np.array([self.bytes[b] for b in BLANK.encode()], "<u4").tobytes())
             elif text:
                 stretch = " " + stretch
             for part in PART.findall(stretch.replace(" ", BLANK)):
-                found = known.get((key, part))
-                if found is None:
-                    found = known[key, part] = array("I", self.segment(part, key)).tobytes()
-                out.append(found)
+                merges = n_merges.get(part)
+                if merges is None:
+                    ids, rest = self.segment(part, NEVER, gaps)
+                    known[part], merges = array("I", ids).tobytes(), NEVER - rest
+                    n_merges[part] = merges
+                if merges <= left:
+                    left -= merges
+                    out.append(known[part])
+                else:
+                    ids, left = self.segment(part, left, gaps)
+                    out.append(array("I", ids).tobytes())
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
@@ -119,13 +173,19 @@ class PieceCoder:
 
 
 def with_pieces(
-    docs: DataFrame, model: str, dropout: float = 0.1, variants: int = 4, seed: int = 0, text: str = "text", keep: list[str] | None = None
+    docs: DataFrame,
+    model: str,
+    dropout: float = 0.1,
+    seed: int = 0,
+    text: str = "text",
+    keep: list[str] | None = None,
+    copy: str | None = None,
 ) -> DataFrame:
     """Add ``ids`` (the text's pieces) and ``lossless`` (they decode to the very text) to the columns ``keep``.
 
-    Each document gets one of ``variants`` keys by the hash of its text and ``seed``,
-    so equal texts are segmented alike, and common words differently from text to text.
-    Another seed gives other segmentations. Null and empty texts have no ids.
+    Each text has a segmentation of its own, which depends on the whole text and
+    on ``seed``; another seed gives another one. Equal texts are segmented alike,
+    unless the column ``copy`` numbers them. Null and empty texts have no ids.
     """
 
     def start():
@@ -133,9 +193,8 @@ def with_pieces(
             _coders[model, dropout] = PieceCoder(model, dropout)
         coder = _coders[model, dropout]
 
-        def work(texts: list[str]) -> list:
-            keys = [(zlib.crc32(x.encode("utf-8", "replace"), seed) % variants + 1) * 0x27D4EB2F for x in texts]
-            coded = [np.frombuffer(coder.encode(x, k), "<u4") for x, k in zip(texts, keys)]
+        def work(texts: list[str], copies: list[int] | None = None) -> list:
+            coded = [np.frombuffer(coder.encode(x, text_key(x, seed, c)), "<u4") for x, c in zip(texts, copies or [0] * len(texts))]
             bounds = np.cumsum([0, *map(len, coded)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(coded).astype(np.int32)))
             return [ids, [coder.decode(c.tolist()) == x for c, x in zip(coded, texts)]]
@@ -143,7 +202,7 @@ def with_pieces(
         return work
 
     added = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("lossless", T.BooleanType())])
-    return with_text_columns(docs, text, added, start, keep or docs.columns)
+    return with_text_columns(docs, text, added, start, keep or docs.columns, [copy] if copy else [])
 
 
 def decoded(docs: DataFrame, model: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
