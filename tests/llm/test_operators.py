@@ -207,6 +207,23 @@ def test_changed_notice_is_found(spark):
     assert span.first_word == 2 and span.covered > 0.9 and found[1].spans == []
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    work, gnu = "This work is licensed under a Creative Commons Attribution", "Licensed under the GNU"
+    library = licenses.NOTICES["gpl"].replace("program", "library").replace("gnu general", "GNU Lesser General")
+    texts = {
+        f"{work} 4.0 International License.": {"cc-by"},
+        f"{work}-ShareAlike 4.0 International License.": {"cc-by-sa"},
+        f"{work}-NonCommercial 4.0 International License.": {"cc-by-nc"},
+        f"{work}-NonCommercial-ShareAlike 4.0 International License.": {"cc-by-nc-sa"},
+        f"{gnu} General Public License version 2": {"gpl-2"},
+        f"{gnu} General Public License version 3": {"gpl-3"},
+        f"{gnu} Lesser General Public License version 3": set(),
+        library: {"lgpl"},
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(x,) for x in texts], "text string")).collect()
+    assert {r.text: {s.label for s in r.spans if s.named} for r in found} == texts
+
+
 def test_automaton_accepts_just_the_runs_of_its_templates():
     random.seed(3)
     templates = [[random.choice([b"a", b"b", b"c"]) for _ in range(n)] for n in (9, 7, 12, 3)]

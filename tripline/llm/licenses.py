@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -23,18 +24,49 @@ NOTICES = {
     "to use copy modify merge publish distribute sublicense and or sell copies of the software",
     "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
     "with the license you may obtain a copy of the license at",
+    "gpl-2": "licensed under the gnu general public license version 2",
     "gpl-3": "licensed under the gnu general public license version 3",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
     "public license as published by the free software foundation",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation",
+    "agpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+    "public license as published by the free software foundation",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
     "the following conditions are met",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "cc-by": "this work is licensed under a creative commons attribution international license",
     "cc-by-sa": "this work is licensed under a creative commons attribution sharealike international license",
+    "cc-by-nd": "this work is licensed under a creative commons attribution noderivatives international license",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial international license",
+    "cc-by-nc-sa": "this work is licensed under a creative commons attribution noncommercial sharealike international license",
+    "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives international license",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+# Words that tell a licence from others with nearly the same notice; a span without them doesn't name it.
+NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv[a-z]*"
+TELLING = {
+    "apache-2": r"apache license v(ersion )?2\b",
+    "gpl-2": r"gnu general public license v(ersion )?2\b",
+    "gpl-3": r"gnu general public license v(ersion )?3\b",
+    "gpl": r"gnu general public license\b",
+    "lgpl": r"gnu (lesser|library) general public license\b",
+    "agpl": r"gnu affero general public license\b",
+    "isc": r"granted provided that\b",
+    "mpl-2": r"mozilla public license v(ersion)? ?2\b",
+    "cc-by": rf"attribution\b(?! ({NC}|{SA}|{ND})\b)",
+    "cc-by-sa": rf"attribution {SA}\b",
+    "cc-by-nd": rf"attribution {ND}\b",
+    "cc-by-nc": rf"attribution {NC}\b(?! ({SA}|{ND})\b)",
+    "cc-by-nc-sa": rf"attribution {NC} {SA}\b",
+    "cc-by-nc-nd": rf"attribution {NC} {ND}\b",
+}
+# Words after a span in which its telling words may end.
+WORDS_AFTER = 4
+
 # Matches of fewer words say nothing about a notice; a longer break than this many words ends a span.
 SHORTEST_MATCH, LONGEST_BREAK = 4, 20
 # Share of a notice that a span must cover to name the licence.
@@ -48,6 +80,14 @@ def text_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
+def names_licence(label: str, words: list[bytes], first: int, last: int, covered: float) -> bool:
+    """Whether the span from ``first`` to ``last`` covers enough of the notice, and the words that tell the licence from others."""
+    if covered < NAMED_FROM:
+        return False
+    stretch = b" ".join(words[first : last + 1 + WORDS_AFTER]).decode("utf-8", "replace")
+    return re.search(TELLING.get(label, ""), stretch) is not None
+
+
 @dataclass
 class State:
     """All word runs that end at the same places of the templates; ``length`` is that of the longest."""
@@ -171,6 +211,7 @@ SPAN = T.StructType(
         T.StructField("first_word", T.LongType()),
         T.StructField("last_word", T.LongType()),
         T.StructField("covered", T.DoubleType()),
+        T.StructField("named", T.BooleanType()),
     ]
 )
 FOUND = T.StructType(
@@ -187,7 +228,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
     ``phrases`` has a row for every place of one of PHRASES, with its first word's
     position. ``spans`` has the best stretch for each notice that a run of words
-    points to, and the share of the notice it covers. Each text is read once, whole,
+    points to, the share of the notice it covers, and whether that names the licence. Each text is read once, whole,
     against one automaton of all templates. A null or empty text has no words and empty arrays.
     """
     labels = [*PHRASES.values(), *NOTICES]
@@ -200,13 +241,16 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
             for body in texts:
                 words = text_words(body)
                 places, longest = automaton.matches(words)
-                best: dict[str, tuple] = {}
+                best: dict[str, tuple] = {}  # by label: whether it names the licence, share covered, first and last word
                 for t, first, last, covered in automaton.spans(longest):
-                    if t >= len(PHRASES) and covered > best.get(labels[t], (0, 0, 0))[2]:
-                        best[labels[t]] = (first, last, covered)
+                    if t >= len(PHRASES):
+                        span = (names_licence(labels[t], words, first, last, covered), covered, -first, last)
+                        best[labels[t]] = max(span, best.get(labels[t], span))
                 counts.append(len(words))
                 phrases.append([{"label": labels[t], "word": at} for t, at in places])
-                spans.append([{"label": k, "first_word": a, "last_word": b, "covered": c} for k, (a, b, c) in sorted(best.items())])
+                spans.append(
+                    [{"label": k, "first_word": -a, "last_word": b, "covered": c, "named": n} for k, (n, c, a, b) in sorted(best.items())]
+                )
             return [counts, phrases, spans]
 
         return work

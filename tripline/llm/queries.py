@@ -106,7 +106,7 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
     found = licenses.scan_licenses(read_table(spark, root, "documents"), keep=["doc_id"])
     starts = F.transform("phrases", lambda p: p["word"])
     base = F.array_distinct(F.transform("phrases", lambda p: p["label"]))
-    noticed = F.transform(F.filter("spans", lambda s: s["covered"] >= licenses.NAMED_FROM), lambda s: s["label"])
+    noticed = F.transform(F.filter("spans", lambda s: s["named"]), lambda s: s["label"])
     covered = F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0))
     return found.select(
         "doc_id",
