@@ -224,6 +224,21 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert {r.text: {s.label for s in r.spans if s.named} for r in found} == texts
 
 
+def test_every_copy_of_a_notice_is_found(spark):
+    """Whole copies, a copy cut short before the next one, and copies with a changed word, near and far from each other."""
+    for label in licenses.NOTICES:
+        words = licenses.NOTICES[label].split()
+        changed = [*words[:-2], "changed", *words[-1:]]
+        copies = [words, words, words[: len(words) * 9 // 10] if label in ("mit", "bsd", "isc") else words, changed if len(words) > 20 else words, words]
+        text, starts = [], []
+        for copy, between in zip(copies, (0, 3, 60, 5, 12)):
+            text += ["other"] * between
+            starts.append(len(text))
+            text += copy
+        spans = licenses.scan_licenses(spark.createDataFrame([(" ".join(text),)], "text string")).first().spans
+        assert [s.first_word for s in spans if s.label == label and s.named] == starts, label
+
+
 def test_automaton_accepts_just_the_runs_of_its_templates():
     random.seed(3)
     templates = [[random.choice([b"a", b"b", b"c"]) for _ in range(n)] for n in (9, 7, 12, 3)]

@@ -178,29 +178,33 @@ class TemplateAutomaton:
         return places, longest
 
     def spans(self, longest: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
-        """Chain matches that follow each other in text and template: (template, first word, last word, share covered)."""
+        """Chain matches that follow each other in text and template: (template, first word, last word, share covered).
+
+        A match goes to the chain after which it stands as far in the text as in
+        the template. One that mostly repeats what each chain has covered begins a new chain.
+        """
         out: list[tuple[int, int, int, float]] = []
-        open_: dict[int, list[int]] = {}  # template: first and last word, last place in the template, words covered
+        open_: dict[int, list[list[int]]] = {}  # template: chains of first and last word, last place in the template, words covered
 
-        def close(t: int) -> None:
-            first, last, _, covered = open_.pop(t)
-            out.append((t, first, last, covered / len(self.templates[t])))
+        def close(t: int, chains: list[list[int]]) -> None:
+            out.extend((t, first, last, covered / len(self.templates[t])) for first, last, _, covered in chains)
 
         for end, length, state in longest:
+            start = end + 1 - length
             for t, place in self.states[state].ends.items():
-                start = end + 1 - length
-                if t in open_:
-                    first, last, reached, covered = open_[t]
-                    new = min(place - reached, end - last, length)
-                    if start - last <= LONGEST_BREAK and new > 0:
-                        open_[t] = [first, end, place, covered + new]
-                        continue
-                    if start - last <= LONGEST_BREAK and length <= covered:
-                        continue  # a weaker match out of order doesn't end the chain
-                    close(t)
-                open_[t] = [start, end, place, length]
-        for t in list(open_):
-            close(t)
+                chains = open_.setdefault(t, [])
+                if chains and any(start - c[1] > LONGEST_BREAK for c in chains):
+                    close(t, [c for c in chains if start - c[1] > LONGEST_BREAK])
+                    chains[:] = [c for c in chains if start - c[1] <= LONGEST_BREAK]
+                follows = [c for c in chains if 2 * min(place - c[2], end - c[1]) > min(length, end - c[1])]
+                if follows:
+                    chain = min(follows, key=lambda c: abs((place - c[2]) - (end - c[1])))
+                    chain[3] += min(place - chain[2], end - chain[1], length)
+                    chain[1:3] = end, place
+                else:
+                    chains.append([start, end, place, length])
+        for t, chains in open_.items():
+            close(t, chains)
         return out
 
 
@@ -227,8 +231,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
     """Add ``n_words``, ``phrases`` and ``spans`` to the columns ``keep`` (all by default).
 
     ``phrases`` has a row for every place of one of PHRASES, with its first word's
-    position. ``spans`` has the best stretch for each notice that a run of words
-    points to, the share of the notice it covers, and whether that names the licence. Each text is read once, whole,
+    position. ``spans`` has every stretch that names a licence, and for other notices
+    that a run of words points to the best one, with the share of the notice it covers. Each text is read once, whole,
     against one automaton of all templates. A null or empty text has no words and empty arrays.
     """
     labels = [*PHRASES.values(), *NOTICES]
@@ -241,16 +245,17 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
             for body in texts:
                 words = text_words(body)
                 places, longest = automaton.matches(words)
-                best: dict[str, tuple] = {}  # by label: whether it names the licence, share covered, first and last word
+                by_label: dict[str, list[tuple]] = {}
                 for t, first, last, covered in automaton.spans(longest):
                     if t >= len(PHRASES):
-                        span = (names_licence(labels[t], words, first, last, covered), covered, -first, last)
-                        best[labels[t]] = max(span, best.get(labels[t], span))
+                        named = names_licence(labels[t], words, first, last, covered)
+                        by_label.setdefault(labels[t], []).append((first, last, covered, named))
                 counts.append(len(words))
                 phrases.append([{"label": labels[t], "word": at} for t, at in places])
-                spans.append(
-                    [{"label": k, "first_word": -a, "last_word": b, "covered": c, "named": n} for k, (n, c, a, b) in sorted(best.items())]
-                )
+                spans.append([])
+                for label, all_ in sorted(by_label.items()):
+                    for span in sorted(s for s in all_ if s[3]) or [max(all_, key=lambda s: s[2])]:
+                        spans[-1].append(dict(zip(SPAN.names, (label, *span))))
             return [counts, phrases, spans]
 
         return work
