@@ -34,15 +34,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents that near copies link, keep the one with the smallest id.
-
-    Rows that repeat an id count as one document, of which one row stays. Rows
-    without an id can't be told apart and all stay.
-    """
-    groups = similarity_join.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    named = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    """Of documents that near copies link, keep the one with the smallest id, whether or not ids are missing or repeated."""
+    return similarity_join.one_of_each_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -351,6 +351,13 @@ def test_near_duplicates_of_large_groups(spark, monkeypatch):
     assert {i: r.component_id for i, r in found.items()} == near_groups(dict(rows))
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a), (1, b), (2, b), (2, b), (None, c), (None, c), (None, c + " more"), (None, a), (3, ""), (4, None), (None, ""), (None, "")]
+    kept = similarity_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "")[:1]) for r in kept) == Counter([(1, "a"), (1, "b"), (None, "c"), (3, ""), (4, ""), (None, "")])
+
+
 def test_near_duplicates_in_odd_rows(odd, empty):
     found = similarity_join.near_duplicate_groups(odd).collect()
     assert len(found) == odd.count() and similarity_join.near_duplicate_groups(empty).count() == 0

@@ -249,6 +249,32 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first the first block is compared with each, which joins nearly all of a large group of
     near copies; then the sets still outside its largest component are the queries, against all blocks.
     """
+    named = _rows_with_component(docs, doc_id, text)
+    least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
+    least = least.select(F.col("component").alias("_component"), "least")
+    out = named.join(least, F.col("component") == F.col("_component"), "left")
+    return out.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Of the rows that ``near_duplicate_groups`` links, the one with the smallest id.
+
+    Rows are told apart by id and text: different texts under one id both stay,
+    and rows without an id are grouped by their texts like all others. Texts
+    without words are linked with nothing; of those only rows that repeat both id and text go.
+    """
+    named = _rows_with_component(docs, "doc_id", "text")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    linked = named.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first")).select("first.doc_id", "first.digest")
+    first = linked.unionByName(named.where("component IS NULL").select("doc_id", "digest").distinct())
+    first = first.select(F.col("doc_id").alias("_first"), F.col("digest").alias("_first_digest"))
+    rows = docs.withColumn("_digest", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_digest") == F.col("_first_digest"))
+    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+
+
+def _rows_with_component(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Per row: ``doc_id``, ``digest`` of the text, ``n_shingles`` and ``component``, which is null for texts without words."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.withColumn("digest", F.xxhash64("text"))
     folder = scratch_dir(docs.sparkSession, "shingle-sets")
@@ -269,12 +295,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         links = links.unionByName(_links_in_blocks(large, docs))
     groups = connected_components(links).select(F.col("node").alias("_node"), "component")
 
-    named = sets.select("doc_id", "n_shingles", "node").join(groups, F.col("node") == F.col("_node"), "left")
-    named = named.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
-    least = least.select(F.col("component").alias("_component"), "least")
-    out = named.join(least, F.col("component") == F.col("_component"), "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    named = sets.select("doc_id", "digest", "n_shingles", "node").join(groups, F.col("node") == F.col("_node"), "left")
+    return named.select("doc_id", "digest", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
 def _with_text(placed: DataFrame, docs: DataFrame) -> DataFrame:
