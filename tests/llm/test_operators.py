@@ -167,6 +167,15 @@ def test_fingerprints(spark, given):
     assert np.mean(errors) < 0.06
 
 
+def test_fingerprints_of_short_texts(spark):
+    rows = [(" ".join(f"{i}w{k}" for k in range(24)), " ".join(f"{i}w{k}" for k in range(6, 30))) for i in range(400)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    for c in "ab":
+        df = fingerprints.with_fingerprint(df, c, f"p{c}")
+    errors = [abs(r[0] - 14 / 26) for r in df.select(fingerprints.resemblance("pa", "pb")).collect()]
+    assert np.mean(errors) < 0.1 and np.mean([e > 0.2 for e in errors]) < 0.1
+
+
 def test_fingerprints_merge_and_contain(spark):
     words = [f"w{i}" for i in range(3000)]
     row = (" ".join(words), " ".join(words[:600]), " ".join(words[600:]), "")

@@ -9,7 +9,7 @@ from tripline.llm.text import lower_ascii, whole, word_windows, words
 
 SHINGLE_WORDS = 5
 # Share of all shingle hashes that a fingerprint keeps.
-KEPT_SHARE = 1 / 8
+KEPT_SHARE = 1 / 2
 # Neighbouring ids that are put in order together, and the most such groups.
 ORDER_GROUP, MOST_GROUPS = 1024, 1_000_000
 
@@ -19,7 +19,9 @@ def with_fingerprint(docs: DataFrame, text: str, fingerprint: str) -> DataFrame:
 
     The limit is the same for every text, so a fingerprint's length follows the
     text's, the fingerprint of two texts together is the union of theirs, and
-    shares of common hashes estimate shares of common shingles. The smallest hash
+    shares of common hashes estimate shares of common shingles. For two texts with n
+    distinct shingles together, of which they share r, the standard error of that is about
+    sqrt(r (1 - r) / n): at most 0.1 from 25 shingles on, and 0.025 from 400 on. The smallest hash
     always stays, so a short text has a fingerprint too. Case of A-Z doesn't
     matter. A text of fewer words is one shingle; one without words, or a null, has an empty array.
     """
