@@ -18,9 +18,9 @@ from tripline.llm.arrow import text_parts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 # Padding that is accepted, in tokens, to spare a document a cut after a sentence, and to spare a sentence one.
-DOCUMENT_CUT, SENTENCE_CUT = 4, 64
+DOCUMENT_CUT, SENTENCE_CUT = 2, 8
 # Tokens between the places where a long sentence may be cut.
-SENTENCE_STEP = 32
+SENTENCE_STEP = 16
 # Tokens for which windows are chosen together.
 BLOCK_TOKENS = 1 << 20
 

@@ -16,6 +16,7 @@ from tripline.llm import (
     licenses,
     line_dedup,
     mixing,
+    packing,
     pieces,
     quality_classifier,
     quality_rules,
@@ -29,7 +30,7 @@ from tripline.sources.tables import read_table
 
 SHARDS = 24
 # Files of the folder that TOKENIZER_DIR names.
-PIECE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "word_bpe_49k.json"
+PIECE_MODEL, WORD_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 
@@ -141,3 +142,8 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_dir(spark, "token-files")
     files = token_files.write_token_files(read_table(spark, root, "documents"), folder, tokenizer_path(WORD_MODEL), END_ID)
     return token_files.read_token_files(spark, folder, files, with_ids=False)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document: the sequence of at most 1024 tokens that it is packed into, its place there, and its checksum."""
+    return packing.packed(read_table(spark, root, "documents"), tokenizer_path(BYTE_RANKS), with_ids=False)
