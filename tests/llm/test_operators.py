@@ -196,6 +196,31 @@ def test_next_document_wraps_around(spark, odd):
     assert fingerprints.with_next(odd.select("doc_id", "text"), ["text"]).count() == odd.count()
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [-(2**63), 2**63 - 1, 0, *range(5, 300)],
+        [10**15, *range(400)],
+        [7] * 300 + [None] * 200 + list(range(100)),
+    ],
+)
+def test_next_document_for_any_ids(spark, monkeypatch, ids):
+    monkeypatch.setattr(fingerprints, "ORDER_GROUP", 20)
+    docs = spark.createDataFrame([(i, f"t{k}") for k, i in enumerate(ids)], "doc_id long, text string")
+    rows = {r.text: r for r in fingerprints.with_next(docs, ["text"]).collect()}
+    assert len(rows) == len(ids)
+    order, at = [], "t0"
+    for _ in ids:
+        order.append(rows[at].doc_id)
+        at = rows[at].next_text
+    first = next(i for i in range(len(ids)) if order[i - 1] is None and order[i] is not None) if None in ids else order.index(max(ids))
+    order = order[first:] + order[:first]
+    assert at == "t0" and order == sorted(ids, key=lambda i: (i is None, -(i or 0)))
+    tied = docs.withColumn("_tie", F.xxhash64("text"))
+    sizes = [r["count"] for r in tied.groupBy(fingerprints._order_group(tied, "doc_id")).count().collect()]
+    assert max(sizes) < 0.3 * len(ids)
+
+
 def test_license_phrases(spark, given):
     folder, texts = given
     phrases = [(p.split(), label) for p, label in licenses.PHRASES.items()]
@@ -271,13 +296,18 @@ def test_classifier_on_held_out_documents(spark, tables):
     assert np.mean(marks) > 0.95
 
 
+def piece_ids(coder, texts, key=1):
+    ids, counts = coder.encode(texts, [key] * len(texts))
+    return [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+
+
 def test_pieces_equal_the_library_without_dropout(spark, tables):
     from sentencepiece import SentencePieceProcessor
 
     model = queries.tokenizer_path(queries.PIECE_MODEL)
     texts = [r.text for r in spark.read.parquet(f"{tables('sf0.001')}/documents.parquet").collect()] + ["a  b", " x", "日本語 ok", "   "]
     coder = pieces.PieceCoder(model, 0.0)
-    assert [np.frombuffer(coder.encode(t, 1), "<u4").tolist() for t in texts] == SentencePieceProcessor(model_file=model).encode(texts)
+    assert piece_ids(coder, texts) == SentencePieceProcessor(model_file=model).encode(texts)
 
 
 def test_pieces_vary_and_decode(spark, given, odd, empty):
@@ -295,7 +325,7 @@ def test_pieces_vary_and_decode(spark, given, odd, empty):
 def test_each_text_and_place_has_its_own_pieces(spark):
     model, word = queries.tokenizer_path(queries.PIECE_MODEL), " internationalisation"
     coder = pieces.PieceCoder(model, 0.1)
-    ids = np.frombuffer(coder.encode(word * 200, 1), "<u4").tolist()
+    ids = piece_ids(coder, [word * 200])[0]
     assert len(set("|".join(coder.surface[i].decode() for i in ids).split("| "))) > 10
     docs = spark.createDataFrame([(i, f"{i}{word * 200}") for i in range(40)], "doc_id long, text string")
     rows = [r for s in range(3) for r in pieces.with_pieces(docs, model, seed=s).collect()]
@@ -306,7 +336,7 @@ def test_long_and_short_parts_merge_alike(monkeypatch):
     model, text, found = queries.tokenizer_path(queries.PIECE_MODEL), "unbelievable internationalisation, 日本語 " * 50, []
     for limit in (0, 1000):
         monkeypatch.setattr(pieces, "SHORT_PART", limit)
-        found.append(pieces.PieceCoder(model, 0.2).encode(text, 7))
+        found.append(piece_ids(pieces.PieceCoder(model, 0.2), [text], 7))
     assert found[0] == found[1]
 
 

@@ -263,14 +263,14 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     and rows without an id are grouped by their texts like all others. Texts
     without words are linked with nothing; of those only rows that repeat both id and text go.
     """
-    named = _rows_with_component(docs, "doc_id", "text")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
-    linked = named.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first")).select("first.doc_id", "first.digest")
-    first = linked.unionByName(named.where("component IS NULL").select("doc_id", "digest").distinct())
-    first = first.select(F.col("doc_id").alias("_first"), F.col("digest").alias("_first_digest"))
-    rows = docs.withColumn("_digest", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_digest") == F.col("_first_digest"))
-    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    named = _rows_with_component(docs, "doc_id", "text").withColumn("_key", F.struct("doc_id", "digest"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_key")
+    linked = named.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first")).select("first._key")
+    first = linked.unionByName(named.where("component IS NULL").select("_key").distinct())
+    # one column has both, so that Spark shuffles the texts once for the join and the repeated rows
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    rows = docs.withColumn("_key", key.cast(first.schema["_key"].dataType))
+    return rows.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def _rows_with_component(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
