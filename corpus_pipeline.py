@@ -6,7 +6,7 @@ folder of the tables, and returns documents again; the last returns ids in place
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm import line_dedup, mixing, pieces, quality_rules, queries, similarity_join
@@ -49,9 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace texts by the ids of a varied segmentation that decodes to the very text; copies of a document get different ones."""
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")
-    numbered = docs.select("doc_id", "lang", "source", "text", F.row_number().over(same).alias("copy"))
-    return pieces.with_pieces(numbered, queries.tokenizer_path(queries.PIECE_MODEL), keep=["doc_id", "lang", "source"], copy="copy")
+    return pieces.with_pieces(docs, queries.tokenizer_path(queries.PIECE_MODEL), keep=["doc_id", "lang", "source"], vary_copies=True)
 
 
 STAGES = [
