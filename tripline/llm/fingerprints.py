@@ -10,8 +10,8 @@ from tripline.llm.text import lower_ascii, whole, word_windows, words
 SHINGLE_WORDS = 5
 # Share of all shingle hashes that a fingerprint keeps.
 KEPT_SHARE = 1 / 2
-# Neighbouring ids that are put in order together, and the most such groups.
-ORDER_GROUP, MOST_GROUPS = 1024, 1_000_000
+# Documents with neighbouring ids that are put in order together, about, and parts of each half of the search for a document's group.
+ORDER_GROUP, CUTS = 1024, 64
 
 
 def with_fingerprint(docs: DataFrame, text: str, fingerprint: str) -> DataFrame:
@@ -53,24 +53,46 @@ def merged(a: str, b: str) -> Column:
 
 
 def as_text(fingerprint: str) -> Column:
-    """The hashes as one string, 16 hexadecimal digits each."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    """The lower half of each hash as eight hexadecimal digits, all in one string."""
+    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
+
+
+def _order_group(docs: DataFrame, doc_id: str) -> Column:
+    """A number that rises with the id, and among rows with equal ids with ``_tie``; no group holds most rows.
+
+    Ids are cut at approximate quantiles. An id that several quantiles fall on
+    has many rows, which are divided by their hash, as are those without an id.
+    """
+    rows = docs.count()
+    groups = max(min(CUTS * CUTS, rows // ORDER_GROUP), 1)
+    found = docs.agg(F.percentile_approx(doc_id, [(i + 1) / groups for i in range(groups)], 100 * groups)).first()[0] or []
+    cuts = sorted(set(found))
+    repeated = {c: found.count(c) for c in cuts if found.count(c) > 1}
+    blocks = [cuts[i : i + CUTS] for i in range(0, len(cuts), CUTS)]
+
+    def longs(values: list[int]) -> Column:
+        return F.array(*[F.lit(v).cast("long") for v in values]).cast("array<bigint>")
+
+    below = lambda c: c < F.col(doc_id)
+    block = F.size(F.filter(longs([b[-1] for b in blocks]), below))
+    inside = F.size(F.filter(F.get(F.array(*[longs(b) for b in blocks]), block), below)) if blocks else F.lit(0)
+    share = F.shiftrightunsigned(F.col("_tie").bitwiseXOR(F.lit(-(2**63))), 12) / float(2**52)
+    parts = F.coalesce(F.get(longs([*repeated.values()]), F.array_position(longs([*repeated]), F.col(doc_id)).cast("int") - 1), F.lit(1))
+    known = (block * CUTS + F.greatest(inside, F.lit(0)) + 1) * CUTS**2 + F.floor(share * parts)
+    return F.when(F.col(doc_id).isNull(), F.floor(share * groups)).otherwise(known).cast("long")
 
 
 def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> DataFrame:
     """Add ``next_<column>``: the value in the next document by descending id; after the last comes the first.
 
-    Ids are whole numbers. Rows with equal ids follow each other in the order of
+    Ids are whole numbers, however far apart. Rows with equal ids follow each other in the order of
     their hash, null ids come last, and a single row follows itself. Neighbouring ids
     form groups that are ordered side by side; the first row of each group is
-    also put at the end of the group before it. There are at most a million
-    groups, and only the id of each group's first row is gathered.
+    also put at the end of the group before it. Only the id of each group's first row is gathered.
     """
-    docs = docs.withColumn("_tie", F.xxhash64(*columns))
-    ends = docs.agg(F.min(doc_id).alias("low"), F.max(doc_id).alias("high")).first()
-    low, high = ends["low"] or 0, ends["high"] or 0
-    width = max(ORDER_GROUP, -(-(high - low + 1) // MOST_GROUPS))
-    grouped = docs.withColumn("_group", F.coalesce(F.floor((F.col(doc_id) - F.lit(low)) / width), F.lit(-1)).cast("long"))
+    # arrays may be costly to work out, and are left out of the hash
+    docs = docs.withColumn("_tie", F.xxhash64(*[c for c in columns if docs.schema[c].dataType.typeName() != "array"]))
+    grouped = docs.withColumn("_group", _order_group(docs, doc_id))
     firsts = grouped.groupBy("_group").agg(F.max(F.struct(F.col(doc_id).alias("id"), F.col("_tie").alias("tie"))).alias("_first"))
     order = Window.orderBy(F.col("_group").desc())
     wrap = F.first("_group").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
