@@ -342,3 +342,11 @@ def test_report_on_a_real_landing_folder(spark, tables, tmp_path):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], ordered=True)
     skipped = spark.read.parquet(str(tmp_path / "work" / "skipped")).count()
     assert skipped == sum(footer(e["content"]) is None for e in raw_entries(folder))
+
+
+def test_staging_leaves_no_copies_and_gathers_no_paths(spark, tables, tmp_path):
+    files = spark.read.parquet(f"{tables('sf0.001')}/raw_files.parquet")
+    staged, _ = staging.stage_directory(spark, files, f"{tmp_path}/staged", copy_root=f"{tmp_path}/copies", skip_unreadable=True)
+    assert staged.count() > 0 and list((tmp_path / "copies").iterdir()) == []
+    plan = staging.plan_inputs(files, landed.parquet_footer_profile(files), f"{tmp_path}/copies", skip_unreadable=True)
+    assert plan.groups and all(paths == [f"{plan.copies}/{key}"] for key, paths in plan.groups)

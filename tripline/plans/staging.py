@@ -13,14 +13,16 @@ rejects INT64 read as double. Instead:
 4. The union is written partitioned by ``source_path``. A scan split never spans
    two files, so each task writes one or two partitions and nothing shuffles.
 
-Only the schema groups and their file lists reach the driver, never rows.
+Only the schema groups reach the driver, with their file lists if files are read in place.
 
 When the file table carries bytes whose paths the cluster cannot read (a
-saved listing), ``copy_root`` names shared storage to land copies in first.
+saved listing), ``copy_root`` names shared storage to land copies in first: one
+folder per run, with one folder per schema, which is deleted once the rows are staged.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ from pyspark.sql import types as T
 from tripline.operators.conform import conform_schema
 from tripline.session import bounded_broadcast, checkpointed
 from tripline.sources import landed
+from tripline.sources.storage import remove_own_folder
 from tripline.sources.tables import write_parquet
 from tripline.trips import TRIP_SCHEMA, staged_schema
 
@@ -55,6 +58,12 @@ class StagingInput:
     groups: list[tuple[str, list[str]]]
     locations: DataFrame | None
     skipped: DataFrame
+    copies: str | None = None
+
+    def remove_copies(self) -> None:
+        """Delete the copies that were made for this staging run."""
+        if self.copies:
+            remove_own_folder(self.copies)
 
 
 def check_readable(profile: DataFrame, skip_unreadable: bool) -> DataFrame:
@@ -73,26 +82,16 @@ def plan_inputs(
     """Group readable entries by schema and, with ``copy_root``, land their bytes there first."""
     skipped = check_readable(profile, skip_unreadable)
     ok = profile.where(F.col("ok")).select("path", "schema_key")
-    locations = None
-    if copy_root is not None:
-        framed = files.where(landed.framed_as_parquet("content"))
-        keep = bounded_broadcast(ok.select("path"))
-        copies = landed.land_copies(framed.join(keep, "path", "left_semi"), copy_root)
-        # The copy table is small (one row per file); materialise it once so the
-        # side effect is not repeated when the plan is re-evaluated.
-        locations = checkpointed(copies)
-        located = ok.join(locations, "path")
-        read_col = "copy_path"
-    else:
-        located = ok.withColumn("copy_path", F.col("path"))
-        read_col = "path"
-    grouped = (
-        located.groupBy("schema_key")
-        .agg(F.sort_array(F.collect_list(read_col)).alias("paths"))
-        .orderBy("schema_key")
-        .collect()
-    )
-    return StagingInput([(r.schema_key, list(r.paths)) for r in grouped], locations, skipped)
+    if copy_root is None:
+        grouped = ok.groupBy("schema_key").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("schema_key")
+        return StagingInput([(r.schema_key, list(r.paths)) for r in grouped.collect()], None, skipped)
+    copies = f"{copy_root.rstrip('/')}/run-{uuid.uuid4().hex}"
+    framed = files.where(landed.framed_as_parquet("content")).join(bounded_broadcast(ok), "path")
+    # The copy table is small (one row per file); materialise it once so the
+    # side effect is not repeated when the plan is re-evaluated.
+    locations = checkpointed(landed.land_copies(framed, copies, folder="schema_key"))
+    keys = [r.schema_key for r in ok.select("schema_key").distinct().orderBy("schema_key").collect()]
+    return StagingInput([(key, [f"{copies}/{key}"]) for key in keys], locations, skipped, copies)
 
 
 def conform_trips(df: DataFrame, strict: bool = False) -> DataFrame:
@@ -182,7 +181,10 @@ def stage_directory(
     profile = landed.parquet_footer_profile(files)
     profile = checkpointed(mark_damaged_pages(profile, files) if verify_pages else profile)
     plan = plan_inputs(files, profile, copy_root, skip_unreadable)
-    write_parquet(staged_rows(spark, plan, strict), target, mode=mode, partition_by=[SOURCE_PATH])
+    try:
+        write_parquet(staged_rows(spark, plan, strict), target, mode=mode, partition_by=[SOURCE_PATH])
+    finally:
+        plan.remove_copies()
     _note_staged(_entry_versions(files), profile.where("ok"), target)
     return read_staged(spark, target), plan.skipped
 
@@ -235,8 +237,10 @@ def resume_staging(
     if not todo_profile.where("ok").isEmpty():
         todo_paths = bounded_broadcast(todo_profile.select("path"))
         plan = plan_inputs(files.join(todo_paths, "path", "left_semi"), todo_profile, copy_root, skip_unreadable)
-        rows = staged_rows(spark, plan)
-        write_parquet(rows, target, mode="overwrite", partition_by=[SOURCE_PATH], dynamic_overwrite=True)
+        try:
+            write_parquet(staged_rows(spark, plan), target, mode="overwrite", partition_by=[SOURCE_PATH], dynamic_overwrite=True)
+        finally:
+            plan.remove_copies()
         _note_staged(versions, todo_profile.where("ok"), target)
     present = profile.where("ok AND num_rows > 0").select(F.col("path").alias(SOURCE_PATH))
     return read_staged(spark, target).join(bounded_broadcast(present), SOURCE_PATH, "left_semi")
@@ -263,5 +267,8 @@ def stage_file(
     if not found[0].ok:
         raise UnreadableEntriesError([path], 1)
     plan = plan_inputs(one, profile, copy_root)
-    write_parquet(staged_rows(spark, plan), target, mode=mode)
+    try:
+        write_parquet(staged_rows(spark, plan), target, mode=mode)
+    finally:
+        plan.remove_copies()
     return spark.read.parquet(target)

@@ -283,17 +283,17 @@ def _copy_batches(root: str):
         from pyarrow import fs as pafs
 
         filesystem, base = open_location(root)
-        filesystem.create_dir(base, recursive=True)
         for batch in batches:
             out_paths, out_uris, out_bytes = [], [], []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = copy_name(path, content)
+            for path, content, folder in zip(*(batch.column(c).to_pylist() for c in ("path", "content", "folder"))):
+                filesystem.create_dir(f"{base}/{folder}", recursive=True)
+                name = f"{folder}/{copy_name(path, content)}"
                 target = f"{base}/{name}"
                 info = filesystem.get_file_info(target)
                 if info.type != pafs.FileType.File or info.size != len(content):
                     # Write under an attempt-unique name, then rename, so a retried or
                     # speculative task never leaves a partial file under the final name.
-                    tmp = f"{base}/_tmp-{uuid.uuid4().hex}-{name}"
+                    tmp = f"{base}/{folder}/_tmp-{uuid.uuid4().hex}"
                     with filesystem.open_output_stream(tmp) as out:
                         out.write(content)
                     filesystem.move(tmp, target)
@@ -313,9 +313,11 @@ def copy_name(path: str, content: bytes) -> str:
     return hashlib.sha256(hashlib.sha256(content).digest() + path.encode("utf-8")).hexdigest()[:40] + ".parquet"
 
 
-def land_copies(files: DataFrame, root: str) -> DataFrame:
+def land_copies(files: DataFrame, root: str, folder: str | None = None) -> DataFrame:
     """Write each entry's bytes to ``root`` (shared storage) and return (path, copy_path, copy_bytes).
 
+    With ``folder``, the column of that name says which folder below ``root`` a copy goes to.
+
     Used when the file table holds bytes whose original paths are not readable
     from the cluster. Copies are idempotent: a complete copy of the same bytes
     is kept, and new ones are written under a temporary name and renamed.
@@ -327,7 +329,8 @@ def land_copies(files: DataFrame, root: str) -> DataFrame:
             T.StructField("copy_bytes", T.LongType()),
         ]
     )
-    return files.select("path", "content").mapInArrow(_copy_batches(root), schema)
+    into = F.col(folder) if folder else F.lit(".")
+    return files.select("path", "content", into.alias("folder")).mapInArrow(_copy_batches(root), schema)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

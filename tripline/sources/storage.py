@@ -34,3 +34,10 @@ def write_whole(filesystem, path: str, parts) -> None:
         for part in parts:
             out.write(part)
     filesystem.move(temporary, path)
+
+
+def remove_own_folder(uri: str) -> None:
+    """Delete a folder that this run has made for itself; one that was never written is no error."""
+    filesystem, path = open_location(uri)
+    if filesystem.get_file_info(path).type.name == "Directory":
+        filesystem.delete_dir(path)

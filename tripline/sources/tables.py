@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Partitions that a task writes side by side. Up to so many, Spark needs no sort of the rows by partition.
+OPEN_PARTITIONS = 64
 WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
 
@@ -60,5 +62,11 @@ def write_parquet(
         writer = writer.partitionBy(*partition_by)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, OPEN_PARTITIONS)
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(setting, before)
     return path
