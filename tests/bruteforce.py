@@ -24,10 +24,10 @@ def footer(content: bytes):
         return None
 
 
-def staged_rows(folder: str) -> list[tuple]:
+def staged_rows(folder: str, entries: list[dict] | None = None) -> list[tuple]:
     """Every row of every readable entry, columns matched ignoring case, in contract order."""
     out = []
-    for e in raw_entries(folder):
+    for e in raw_entries(folder) if entries is None else entries:
         if footer(e["content"]) is None:
             continue
         table = pq.read_table(pa.BufferReader(e["content"]))

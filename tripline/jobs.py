@@ -9,11 +9,13 @@ session's ``spark.checkpoint.dir`` and return the table read back from it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import audit, crawl, links, lookups, model, quality, reports, sketches, transfers
-from tripline.plans import discovery, staging
+from tripline.plans import analysis, discovery, releases, staging
 from tripline.session import scratch_dir
 from tripline.sources import landed
 from tripline.sources.tables import read_table, write_parquet
@@ -509,3 +511,62 @@ def fare_linear_model(spark: SparkSession, root: str, target: str | None = None)
     target = target or scratch_dir(spark, "fare-model")
     write_parquet(model.fare_linear_model(_trips(spark, root)).coalesce(1), target)
     return spark.read.parquet(target)
+
+
+def concurrent_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup zone and day: the most trips under way at the same time, and when."""
+    return reports.concurrent_trips(_trips(spark, root))
+
+
+def page_at_attempt(spark: SparkSession, root: str) -> DataFrame:
+    """Per download attempt: the last catalogue page fetched before it that linked its file."""
+    return transfers.page_at_attempt(_log(spark, root), links.page_targets(_pages(spark, root), ["page_id", "fetched_at"]))
+
+
+def row_groups_for_dates(spark: SparkSession, root: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Row groups of landed files that can hold trips of the given pickup days; all of them if no day is given."""
+    return landed.row_groups_between(_files(spark, root), first_day, last_day)
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, first_day: date = date(2024, 10, 1), work: str | None = None) -> DataFrame:
+    """Daily pickups per zone for three months, forecast from the weeks before, beside what happened; the model is saved."""
+    work = work or scratch_dir(spark, "zone-demand")
+    write_parquet(model.weekly_demand(_trips(spark, root), first_day), f"{work}/model")
+    return model.with_outcome(model.demand_forecast(spark.read.parquet(f"{work}/model"), first_day), _trips(spark, root))
+
+
+def analysis_trip_table(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every landed trip once, from the newest copy of each monthly file, with zone and base names."""
+    work = work or scratch_dir(spark, "analysis-trips")
+    names = _zones(spark, root), read_table(spark, root, "bases")
+    trips, left_out = analysis.build_trip_table(spark, _files(spark, root), *names, f"{work}/trips", copy_root=f"{work}/landed")
+    write_parquet(left_out, f"{work}/left_out")
+    return trips
+
+
+def _release_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return releases.downloads(read_table(spark, root, "release_pages"), read_table(spark, root, "source_files"))
+
+
+def fetch_and_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Find trip files on the release pages, download each into a new landing folder and audit what landed."""
+    work = work or scratch_dir(spark, "fetch-and-audit")
+    found = _release_downloads(spark, root)
+    releases.land(found, f"{work}/landed")
+    report = releases.audited(spark, found, f"{work}/landed")
+    write_parquet(report, f"{work}/report")
+    profile = landed.parquet_footer_profile(landed.binary_file_listing(spark, f"{work}/landed", with_content=False))
+    write_parquet(audit.corrupt_files(profile), f"{work}/corrupt_files")
+    write_parquet(audit.schema_drift_fields(profile), f"{work}/drifting_columns")
+    return spark.read.parquet(f"{work}/report")
+
+
+def release_to_daily_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Find trip files on the release pages, download and check them, stage their rows and save the daily report."""
+    work = work or scratch_dir(spark, "release-report")
+    found = _release_downloads(spark, root)
+    write_parquet(found.where("outcome <> 'landed'").drop("content"), f"{work}/not_landed")
+    _, skipped = staging.stage_directory(
+        spark, releases.as_file_table(found), f"{work}/staged", copy_root=f"{work}/landed", skip_unreadable=True, verify_pages=True
+    )
+    return _saved_report(spark, skipped, work)

@@ -19,6 +19,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import date
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -177,6 +178,57 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def _row_group_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    import pyarrow.parquet as pq
+
+    moment = pa.timestamp("us")
+    schema = pa.schema([("path", pa.string()), ("row_group", pa.int32()), ("num_rows", pa.int64()), ("least", moment), ("greatest", moment)])
+    for batch in batches:
+        rows = []
+        for path, footer in zip(batch.column("path").to_pylist(), batch.column("footer").to_pylist()):
+            try:
+                meta = pq.read_metadata(pa.BufferReader(MAGIC + footer + struct.pack("<I", len(footer)) + MAGIC))
+            except Exception:  # any decoding failure marks the entry unreadable
+                continue
+            places = [i for i in range(meta.num_columns) if meta.schema.column(i).path.lower() == column.lower()]
+            for k in range(meta.num_row_groups):
+                group = meta.row_group(k)
+                found = group.column(places[0]).statistics if len(places) == 1 else None
+                known = found is not None and found.has_min_max
+                rows.append([path, k, group.num_rows, *((found.min, found.max) if known else (None, None))])
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(values, f.type) for values, f in zip(zip(*rows), schema)], schema=schema)
+
+
+def row_group_ranges(files: DataFrame, column: str) -> DataFrame:
+    """Per row group of each readable entry: path, row_group, num_rows, and the least and greatest time in ``column``.
+
+    They come from the footer alone, and are NULL where it doesn't record them. The column's name is matched ignoring case.
+    """
+    if "content" in files.columns:
+        footers = footer_slices(files)
+    else:
+        listed = files.select("path", "length", "modified_at")
+        footers = listed.mapInArrow(_read_tails, T.StructType([*listed.schema, T.StructField("footer_length", T.LongType()), T.StructField("footer", T.BinaryType())]))
+    schema = "path string, row_group int, num_rows long, least timestamp_ntz, greatest timestamp_ntz"
+    return footers.select("path", "footer").where("footer IS NOT NULL").mapInArrow(lambda batches: _row_group_batches(batches, column), schema)
+
+
+def row_groups_between(files: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Row groups that can hold trips picked up from ``first_day`` to ``last_day``, both included; an unset side is open.
+
+    A row group without a recorded range may hold any trip and always stays.
+    """
+    found = row_group_ranges(files, "pickup_datetime")
+    touches = F.lit(True)
+    if first_day is not None:
+        touches &= F.to_date("greatest") >= F.lit(first_day)
+    if last_day is not None:
+        touches &= F.to_date("least") <= F.lit(last_day)
+    found = found.where(F.col("least").isNull() | touches)
+    return found.select("path", "row_group", "num_rows", F.col("least").alias("min_pickup"), F.col("greatest").alias("max_pickup"))
+
+
 def schema_key(schema) -> str:
     """Digest of a footer schema: each leaf's path, physical and logical type, and levels, in order.
 
