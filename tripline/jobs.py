@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import audit, crawl, links, lookups, model, quality, reports, sketches, transfers
-from tripline.plans import analysis, discovery, releases, staging
+from tripline.plans import analysis, discovery, releases, report_upsert, republished, staged_copies, staging
 from tripline.session import scratch_dir
 from tripline.sources import landed
 from tripline.sources.tables import read_table, write_parquet
@@ -570,3 +570,50 @@ def release_to_daily_report(spark: SparkSession, root: str, work: str | None = N
         spark, releases.as_file_table(found), f"{work}/staged", copy_root=f"{work}/landed", skip_unreadable=True, verify_pages=True
     )
     return _saved_report(spark, skipped, work)
+
+
+def _served(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "source_files")
+
+
+def refetch_failed(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Fetch every target again whose latest attempt failed; files go to ``landed``, log lines to ``transfer_log`` below ``work``."""
+    work = work or scratch_dir(spark, "refetch-failed")
+    return republished.refetch_failed(_log(spark, root), _served(spark, root), f"{work}/landed", f"{work}/transfer_log")
+
+
+def republished_trip_changes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Trips withdrawn, added or corrected by the publisher since each file was landed; ``not_compared`` says what was left out."""
+    work = work or scratch_dir(spark, "republished-changes")
+    tables = _files(spark, root), _log(spark, root), _served(spark, root)
+    changes, left_out = republished.republished_trip_changes(spark, *tables, f"{work}/changes", f"{work}/copies")
+    write_parquet(left_out, f"{work}/not_compared")
+    return changes
+
+
+def refresh_republished_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stage and report the landed files, then bring both up to date with what the publisher serves now.
+
+    With a ``work`` folder of an earlier run, its staged table and report are brought up to date.
+    """
+    work = work or scratch_dir(spark, "refresh-republished")
+    files, staged, report = _files(spark, root), f"{work}/staged", f"{work}/daily_totals"
+    if not republished.refreshed_before(spark, report):
+        trips, skipped = staging.stage_directory(
+            spark, files, staged, copy_root=f"{work}/copies", skip_unreadable=True, mode="overwrite", verify_pages=True
+        )
+        write_parquet(skipped, f"{work}/skipped", mode="overwrite")
+        report_upsert.write_report(reports.daily_totals(trips), report, mode="overwrite")
+    changes = republished.refresh_republished(
+        spark, files, _log(spark, root), _served(spark, root), staged, report, f"{work}/landed", f"{work}/copies"
+    )
+    write_parquet(changes, f"{work}/changes", mode="overwrite")
+    return report_upsert.read_report(spark, report)
+
+
+def staged_extra_columns(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stage each landed file with all its columns, and list what each copy holds; ``rejected`` says what was not staged."""
+    work = work or scratch_dir(spark, "staged-copies")
+    columns, rejected = staged_copies.stage_copies(spark, _files(spark, root), f"{work}/staged", copy_root=f"{work}/copies")
+    write_parquet(rejected, f"{work}/rejected")
+    return columns

@@ -11,7 +11,8 @@ Merging a batch of new rows:
 1. its daily partials are written to ``_contributions``, replacing what an
    earlier merge of the same batch left (dynamic partition overwrite);
 2. every month the batch touches is recomputed as the sum of all contributions
-   of that month and written over that month's report partition only.
+   of that month and written over that month's report partition only; a month
+   left without contributions is emptied.
 
 Both steps are idempotent, so applying the same batch again, or re-running after
 a failure at any point, gives the same report. A file whose rows arrive in two
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from tripline.operators.reports import report_measures, sort_by_date
 from tripline.session import bounded_broadcast, checkpointed
-from tripline.sources.tables import write_parquet
+from tripline.sources.tables import empty_partitions, write_parquet
 from tripline.trips import SUMMED_MEASURES
 
 BASE = "__base__"
@@ -73,7 +74,7 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> N
     write_parquet(report.select(*REPORT_SCHEMA.fieldNames()), path, mode=mode, partition_by=["year", "month"])
 
 
-def _read_hidden(spark: SparkSession, path: str, name: str, schema: T.StructType | str) -> DataFrame | None:
+def read_hidden(spark: SparkSession, path: str, name: str, schema: T.StructType | str) -> DataFrame | None:
     """The table kept beside the report under ``name``, or None if it was never written."""
     folder = f"{path.rstrip('/')}/{name}"
     try:
@@ -96,7 +97,7 @@ def _save_contribution(rows: DataFrame, path: str, batch: str) -> None:
 
 def _save_base(spark: SparkSession, path: str) -> None:
     """Capture the report as it was before the first merge, unless that was done completely before."""
-    saved = _read_hidden(spark, path, "_base_saved", "complete boolean")
+    saved = read_hidden(spark, path, "_base_saved", "complete boolean")
     if saved is not None and not saved.isEmpty():
         return
     _save_contribution(spark.read.schema(REPORT_SCHEMA).option("basePath", path).parquet(path), path, BASE)
@@ -115,15 +116,28 @@ def upsert_daily_report(spark: SparkSession, path: str, new_trips: DataFrame, ba
     _save_base(spark, path)
     partials = checkpointed(daily_partials(new_trips))
     schema = T.StructType([T.StructField("batch", T.StringType())] + REPORT_SCHEMA.fields)
-    earlier = _read_hidden(spark, path, "_contributions", schema)
+    earlier = read_hidden(spark, path, "_contributions", schema)
     months = partials.select("year", "month")
     if earlier is not None:
         # months that only an earlier version of this batch had change too
         months = months.unionByName(earlier.where(F.col("batch") == batch).select("year", "month"))
     touched = checkpointed(months.distinct().select(F.col("year").alias("_y"), F.col("month").alias("_m")))
     _save_contribution(partials, path, batch)
-    all_parts = _read_hidden(spark, path, "_contributions", schema)
+    if partials.isEmpty():
+        named = spark.createDataFrame([(batch,)], "batch string")
+        empty_partitions(spark, f"{path.rstrip('/')}/_contributions", schema, named)
+    all_parts = read_hidden(spark, path, "_contributions", schema)
     same_month = all_parts["year"].eqNullSafe(touched["_y"]) & all_parts["month"].eqNullSafe(touched["_m"])
-    merged = checkpointed(_merge(all_parts.join(bounded_broadcast(touched), same_month, "left_semi")))
-    write_parquet(merged, path, mode="overwrite", partition_by=["year", "month"], dynamic_overwrite=True)
+    replace_months(spark, path, _merge(all_parts.join(bounded_broadcast(touched), same_month, "left_semi")), touched.toDF("year", "month"))
     return read_report(spark, path)
+
+
+def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: DataFrame) -> None:
+    """Write ``rows`` over the report's partitions for ``months`` (year, month); months without rows become empty."""
+    rows = checkpointed(rows.select(*REPORT_SCHEMA.fieldNames()))
+    write_parquet(rows, path, mode="overwrite", partition_by=["year", "month"], dynamic_overwrite=True)
+    kept = rows.select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct()
+    same = months["year"].eqNullSafe(kept["_y"]) & months["month"].eqNullSafe(kept["_m"])
+    left = checkpointed(months.join(kept, same, "left_anti"))
+    if not left.isEmpty():
+        empty_partitions(spark, path, REPORT_SCHEMA, left)

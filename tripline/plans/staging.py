@@ -33,7 +33,7 @@ from tripline.operators.conform import conform_schema
 from tripline.session import bounded_broadcast, checkpointed
 from tripline.sources import landed
 from tripline.sources.storage import remove_own_folder
-from tripline.sources.tables import write_parquet
+from tripline.sources.tables import empty_partitions, write_parquet
 from tripline.trips import TRIP_SCHEMA, staged_schema
 
 SOURCE_PATH = "source_path"
@@ -106,22 +106,20 @@ def _copy_names(locations: DataFrame) -> DataFrame:
     )
 
 
-def _scan_group(spark: SparkSession, paths: list[str], names: DataFrame | None, strict: bool) -> DataFrame:
-    raw = spark.read.parquet(*paths)
-    if names is None:
+def with_source_path(raw: DataFrame, plan: StagingInput, name: str = SOURCE_PATH) -> DataFrame:
+    """A scan of landed files or their copies, with the path of the entry that each row comes from."""
+    if plan.locations is None:
         # The scan reports each file as an encoded URI; decode it (keeping a literal '+')
         # so the source path equals the listing's path.
         encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-        tagged = raw.withColumn(SOURCE_PATH, F.url_decode(encoded))
-    else:
-        tagged = raw.withColumn("_copy_name", F.col("_metadata.file_name")).join(names, "_copy_name").drop("_copy_name")
-    return conform_trips(tagged, strict)
+        return raw.withColumn(name, F.url_decode(encoded))
+    names = _copy_names(plan.locations).withColumnRenamed(SOURCE_PATH, name)
+    return raw.withColumn("_copy_name", F.col("_metadata.file_name")).join(names, "_copy_name").drop("_copy_name")
 
 
 def staged_rows(spark: SparkSession, plan: StagingInput, strict: bool = False) -> DataFrame:
     """The conformed union of every schema group (lazy); ``strict`` makes a bad value fail the job."""
-    names = _copy_names(plan.locations) if plan.locations is not None and plan.groups else None
-    parts = [_scan_group(spark, paths, names, strict) for _, paths in plan.groups]
+    parts = [conform_trips(with_source_path(spark.read.parquet(*paths), plan), strict) for _, paths in plan.groups]
     if not parts:
         return spark.createDataFrame([], staged_schema(SOURCE_PATH))
     out = parts[0]
@@ -185,23 +183,24 @@ def stage_directory(
         write_parquet(staged_rows(spark, plan, strict), target, mode=mode, partition_by=[SOURCE_PATH])
     finally:
         plan.remove_copies()
-    _note_staged(_entry_versions(files), profile.where("ok"), target)
+    note_staged(entry_versions(files), profile.where("ok"), target)
     return read_staged(spark, target), plan.skipped
 
 
-def _entry_versions(files: DataFrame) -> DataFrame:
+def entry_versions(files: DataFrame) -> DataFrame:
     """Per entry a value that changes with its bytes: their digest, or size and time where only these are listed."""
     version = F.sha2("content", 256) if "content" in files.columns else F.concat_ws(" ", "length", "modified_at")
     return files.select("path", version.alias("version"))
 
 
-def _note_staged(versions: DataFrame, staged: DataFrame, target: str) -> None:
+def note_staged(versions: DataFrame, staged: DataFrame, target: str) -> None:
     """Record beside the staged table which version of each entry it now holds."""
     noted = versions.join(staged.select("path"), "path", "left_semi").withColumn("noted_at", F.current_timestamp())
     write_parquet(noted, f"{target.rstrip('/')}/{ENTRIES}", mode="append")
 
 
-def _noted(spark: SparkSession, target: str) -> DataFrame:
+def staged_versions(spark: SparkSession, target: str) -> DataFrame:
+    """Per entry (path) the version that the staged table holds, NULL if it was withdrawn."""
     schema = "path string, version string, noted_at timestamp"
     try:
         notes = spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{ENTRIES}")
@@ -227,11 +226,11 @@ def resume_staging(
     staged with dynamic partition overwrite, which replaces just their
     partitions; complete partitions are not touched. Running it again after a
     success stages nothing. Partitions of entries that have vanished or become
-    unreadable stay in storage but are left out of the returned table.
+    unreadable are emptied.
     """
     profile = checkpointed(landed.parquet_footer_profile(files))
-    versions = checkpointed(_entry_versions(files))
-    todo = versions.join(_noted(spark, target), "path", "left").where(~F.col("version").eqNullSafe(F.col("staged_version")))
+    versions = checkpointed(entry_versions(files))
+    todo = versions.join(staged_versions(spark, target), "path", "left").where(~F.col("version").eqNullSafe(F.col("staged_version")))
     todo_profile = checkpointed(profile.join(todo.select("path"), "path", "left_semi"))
     check_readable(profile, skip_unreadable)
     if not todo_profile.where("ok").isEmpty():
@@ -241,9 +240,20 @@ def resume_staging(
             write_parquet(staged_rows(spark, plan), target, mode="overwrite", partition_by=[SOURCE_PATH], dynamic_overwrite=True)
         finally:
             plan.remove_copies()
-        _note_staged(versions, todo_profile.where("ok"), target)
+        note_staged(versions, todo_profile.where("ok"), target)
     present = profile.where("ok AND num_rows > 0").select(F.col("path").alias(SOURCE_PATH))
-    return read_staged(spark, target).join(bounded_broadcast(present), SOURCE_PATH, "left_semi")
+    withdraw(spark, target, read_staged(spark, target).select(SOURCE_PATH).distinct().join(bounded_broadcast(present), SOURCE_PATH, "left_anti"))
+    return read_staged(spark, target)
+
+
+def withdraw(spark: SparkSession, target: str, gone: DataFrame) -> None:
+    """Empty the staged partitions of the entries in ``gone`` (source_path), and forget which version they held."""
+    gone = checkpointed(gone.select(SOURCE_PATH))
+    if gone.isEmpty():
+        return
+    empty_partitions(spark, target, staged_schema(SOURCE_PATH), gone)
+    forgotten = gone.select(F.col(SOURCE_PATH).alias("path"), F.lit(None).cast("string").alias("version"), F.current_timestamp().alias("noted_at"))
+    write_parquet(forgotten, f"{target.rstrip('/')}/{ENTRIES}", mode="append")
 
 
 def stage_file(

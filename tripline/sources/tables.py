@@ -7,6 +7,7 @@ Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Partitions that a task writes side by side. Up to so many, Spark needs no sort of the rows by partition.
@@ -70,3 +71,24 @@ def write_parquet(
     finally:
         conf.set(setting, before)
     return path
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, partitions: DataFrame) -> int:
+    """Overwrite partitions of the table at ``path`` with no rows, so that any reader sees them empty; returns their number.
+
+    ``partitions`` has the partition columns' values, of which NULL is one. A
+    dynamic overwrite can't do this, as it leaves partitions alone that it has no
+    rows for. Meant for the few partitions whose rows are withdrawn.
+    """
+    keys = partitions.columns
+    folder = F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/[^/]*$", "")
+    held = spark.read.schema(schema).option("basePath", path).parquet(path).select(folder.alias("_folder"), *keys).distinct()
+    same = F.lit(True)
+    for key in keys:
+        same &= held[key].eqNullSafe(partitions[key])
+    rows = T.StructType([f for f in schema.fields if f.name not in keys])
+    n = 0
+    for found in held.join(partitions, same, "left_semi").select("_folder").toLocalIterator():
+        write_parquet(spark.createDataFrame([], rows), found[0], mode="overwrite")
+        n += 1
+    return n
