@@ -55,8 +55,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words that the mix takes of it."""
     docs = read_table(spark, root, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count(whole("text")).alias("size"), F.xxhash64("doc_id", "text").alias("key"))
-    sized = checkpointed(sized.withColumn("rank", mixing.pareto_rank(F.col("key"), F.col("size"))))
-    out = mixing.with_copies(sized, mixing.mixing_plan(sized), "source", F.col("rank"))
+    sized = checkpointed(sized.select("doc_id", "source", "size", mixing.size_weight(F.col("size")).alias("weight"), mixing.random_draw(F.col("key")).alias("draw")))
+    out = mixing.with_copies(sized, mixing.mixing_plan(sized), "source", F.col("weight"), F.col("draw"))
     return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
