@@ -40,10 +40,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that each source has its share of the corpus."""
-    size, rank = mixing.word_count(whole("text")), mixing.pareto_rank(F.xxhash64("doc_id", "text"), F.octet_length(whole("text")))
-    plan = mixing.mixing_plan(checkpointed(docs.select("source", size.alias("size"), rank.alias("rank"))))
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), "source", rank.alias("rank"))
-    mixed = mixing.with_copies(rows, plan, "source", F.col("rank")).where("copies > 0")
+    weight, draw = mixing.size_weight(F.octet_length(whole("text"))), mixing.random_draw(F.xxhash64("doc_id", "text"))
+    sized = docs.select("source", mixing.word_count(whole("text")).alias("size"), weight.alias("weight"), draw.alias("draw"))
+    plan = mixing.mixing_plan(checkpointed(sized))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "source", weight.alias("weight"), draw.alias("draw"))
+    mixed = mixing.with_copies(rows, plan, "source", F.col("weight"), F.col("draw")).where("copies > 0")
     return mixed.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
 
 
