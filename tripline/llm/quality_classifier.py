@@ -67,10 +67,11 @@ def learn(examples: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, seed:
     return vectors @ (layer[1] - layer[0]), float(base[1] - base[0])
 
 
-def fit(labelled: DataFrame, text: str = "text") -> tuple[np.ndarray, float]:
-    """Learn from ``labelled`` (text and boolean ``good``), at most LEARNED_DOCS rows, in one task; see ``learn``.
+def fit(labelled: DataFrame, text: str = "text", rows: int = LEARNED_DOCS) -> tuple[np.ndarray, float]:
+    """Learn from ``labelled`` (text and boolean ``good``), at most ``rows`` of it, in one task; see ``learn``.
 
-    Whole texts are used. Only the model, under a megabyte, goes to the driver. Without rows every text is as likely good as poor.
+    Rows are taken in the order of a hash of their text, so the same rows always
+    give the same model, however they arrive. Whole texts are used. Only the model, under a megabyte, goes to the driver. Without rows every text is as likely good as poor.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +88,11 @@ def fit(labelled: DataFrame, text: str = "text") -> tuple[np.ndarray, float]:
             weights, base = learn(examples, np.array(good))
             yield pa.RecordBatch.from_pydict({"weights": [weights.astype("<f4").tobytes()], "base": [base]})
 
-    rows = labelled.select(text, "good").limit(LEARNED_DOCS).repartition(1).mapInArrow(run, "weights binary, base double").collect()
-    if not rows:
+    taken = labelled.select(text, "good").orderBy(F.xxhash64(text), "good").limit(rows)
+    model = taken.mapInArrow(run, "weights binary, base double").collect()
+    if not model:
         return np.zeros(WORD_SLOTS + GRAM_SLOTS, np.float32), 0.0
-    return np.frombuffer(rows[0]["weights"], "<f4"), rows[0]["base"]
+    return np.frombuffer(model[0]["weights"], "<f4"), model[0]["base"]
 
 
 def with_score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text", keep: list[str] | None = None) -> DataFrame:

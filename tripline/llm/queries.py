@@ -69,18 +69,18 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_places(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: its shard of 24, its place in it, and where it would go with one shard more."""
+    """Per document, read back from the shard it was written to: its shard of 24, its place there, and where it would go with one shard more."""
     docs = read_table(spark, root, "documents")
-    rows = docs.select(
+    placed = sharding.write_shards(docs, sharding.rendezvous_shard("doc_id", [1.0] * SHARDS), SHARDS, scratch_dir(spark, "shards"))
+    return placed.select(
         "doc_id",
         (F.octet_length(whole("text")) + 8).cast("long").alias("size"),
         F.crc32(whole("text").cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
-        sharding.rendezvous_shard("doc_id", [1.0] * SHARDS).alias("shard"),
+        "shard",
+        "slot",
         sharding.rendezvous_shard("doc_id", [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )
-    placed = sharding.number_within(rows, "shard", "slot")
-    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
