@@ -7,6 +7,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ from tripline.llm import (
 )
 from pyspark.sql import functions as F
 
-from tripline.session import checkpointed
+from tripline.session import checkpoint_root, checkpointed
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -431,6 +432,17 @@ def test_stages_take_odd_and_no_rows(spark, tables, odd, empty):
             assert (name == "piece_ids" or out.columns == docs.columns) and out.count() <= 2 * docs.count()
 
 
+def test_sound_documents_stay_and_their_texts_are_not_stored_again(spark, tables):
+    rng = random.Random(3)
+    rows = [(i // 2 or None, " ".join(f"{rng.getrandbits(64):x}" for _ in range(300 if i % 3 else 5)), i) for i in range(200)]
+    rows += [(7, None, 200), (None, None, 201), rows[4], rows[4], rows[3], rows[3]]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = {x for x in root.rglob("*") if x.is_file()}
+    kept = corpus_pipeline.keep_sound_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, n int"), tables("odd"))
+    assert Counter(map(tuple, kept.collect())) == Counter(r for r in rows if len((r[1] or "").split()) >= 20)
+    assert 5 * sum(x.stat().st_size for x in root.rglob("*") if x.is_file() and x not in stored) < sum(len(r[1] or "") for r in rows)
+
+
 def test_pipeline(spark, tables):
     out = corpus_pipeline.run(spark, tables("sf0.001"))
     assert {"doc_id", "ids"} <= set(out.columns) and out.count() > 100 and out.where("NOT lossless").count() == 0
