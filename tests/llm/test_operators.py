@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -364,6 +365,36 @@ def test_token_files_round_trip(spark, given, odd, empty):
         assert len(back) == docs.count() and sum(r.n_tokens for r in back) == sum(len(r.ids) for r in back)
 
 
+def test_words_share_texts_and_get_the_ids_of_whole_texts():
+    """Characters put together at random for the test, with signs that tokenizers treat apart."""
+    from tokenizers import Tokenizer
+
+    class Counting:
+        """The tokenizer, with the number of texts that it was given."""
+
+        texts, model = 0, Tokenizer.from_file(queries.tokenizer_path(queries.WORD_MODEL))
+
+        def encode(self, text, **options):
+            self.texts += 1
+            return self.model.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.model.encode_batch_fast(texts, **options)
+
+    rng, model = random.Random(1), Counting()
+    signs = [*"aAbZéÉİſKΣςß123٠0.,,'s!<|>&한😀\t\n\x0b\x1c\x00\u0085\u00a0\u0301\u0338\u0958 ", "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL", "0.", "ª."]
+    texts = [None, "", *("".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000))]
+    lengths, ids = token_files.word_encoder(queries.tokenizer_path(queries.WORD_MODEL))(pa.array(texts))
+    expected = [model.model.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == [len(x) for x in expected] and ids.tolist() == [i for x in expected for i in x]
+
+    words = [f"word{'abcdefghij'[i % 10]}{'x' * (i // 10)}" for i in range(640)]
+    found = dict(token_files.ids_of_words(model, words))
+    assert found == {w: np.array(model.model.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words}
+    assert model.texts < len(words) / 10
+
+
 def test_blocks_hold_ids_of_any_size():
     ids = np.random.default_rng(1).integers(0, 2**32, 70_000, dtype=np.uint64).astype(np.uint32)
     (docs, counts, back), = token_files.decode_blocks(token_files.encode_block([5, None], np.array([1, 69_999]), ids))
