@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 from html.parser import HTMLParser
@@ -69,6 +70,26 @@ def test_concurrent_trips_over_midnight(spark):
     assert found == most_at_once(rows) and len(found) == 5
 
 
+def test_concurrent_trips_shuffles_trips_once(spark, tables):
+    plan = jobs.concurrent_trips(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # the trips by zone and day, then one row a day by zone
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("FileScan") == 1
+
+
+def test_concurrent_trips_of_odd_rows(spark):
+    """Rows made up for the test: repeated trips, no zone, ends at midnight, and days that only the trips of earlier ones fill."""
+    pick, rows = random.Random(3), []
+    for _ in range(300):
+        start = datetime(2024, 2, 27) + timedelta(hours=6 * pick.randrange(60))
+        rows.append((pick.choice([None, 1, 2]), start, start + timedelta(hours=6 * pick.choice([-1, 0, 1, 1, 2, 3, 4, 30]))))
+    rows += rows[:50] + [(3, datetime(2024, 1, 1), datetime(2024, 1, 9)), (3, datetime(2024, 2, 1), None), (None, None, None)]
+    schema = "PULocationID long, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz"
+    found = reports.concurrent_trips(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.PULocationID, r.day): (r.peak_trips, r.peak_at) for r in found} == most_at_once(rows)
+    assert len(found) == len({(r.PULocationID, r.day) for r in found})
+    assert reports.concurrent_trips(spark.createDataFrame([], schema)).isEmpty()
+
+
 class LastHrefs(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)

concurrent_trips: shuffle each trip once

Symptom: The report of trips under way wrote 1.8 times its input to shuffles and read 2.4 times as much.
Evidence: Over 1.9 million trips (0.08 GB), 3.77 million starts and ends were shuffled by instant, again by zone and day, and a third time for the days between. Adding up equal instants first removed only 0.02 % of them.
Fix: Trips go straight to the zone and day on which they start or end, as one row unless they pass midnight. Starts and ends are made there, a range window takes in equal instants, and days between come from the same pass.
Effect: at 1 GB of input CPU 473 -> 304 s, shuffle 1.18 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 386 -> 302 MB; at 6 GB of input CPU 1575 -> 993 s, shuffle 6.92 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 587 -> 537 MB; with hot keys, at 1 GB of input CPU 488 -> 311 s, shuffle 1.16 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 386 -> 302 MB.

@@ -487,16 +487,17 @@ def concurrent_trips(trips: DataFrame) -> DataFrame:
     """The most trips under way at once, per pickup zone and day, and the first instant of the day with so many.
 
     A trip is under way from its pickup until just before its drop-off; one without
-    both, or that ends no later than it begins, doesn't count. Starts and
-    ends at one instant are added up first. Then each day of a zone is swept on its own, and the number of
+    both, or that ends no later than it begins, doesn't count. Trips are shuffled once, to the
+    days on which they start and end. Each day of a zone is swept on its own, and the number of
     trips that each midnight finds under way comes from the days' sums, so a busy zone is spread over its days.
     """
     rows = trips.where("dropoff_datetime > pickup_datetime")
-    change = F.explode(F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("n")), F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("n"))))
-    events = rows.select("PULocationID", change.alias("e")).groupBy("PULocationID", F.col("e.at").alias("at")).agg(F.sum("e.n").alias("n"))
-    midnight = F.col("day").cast("timestamp_ntz")
-    events = events.withColumn("day", F.to_date("at"))
-    sweep = Window.partitionBy("PULocationID", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    touched = F.array_distinct(F.array(F.to_date("pickup_datetime"), F.to_date("dropoff_datetime")))
+    rows = rows.select("PULocationID", "pickup_datetime", "dropoff_datetime", F.explode(touched).alias("day")).repartition("PULocationID", "day")
+    changes = F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("n")), F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("n")))
+    events = rows.select("PULocationID", "day", F.inline(changes)).where(F.to_date("at") == F.col("day"))
+    # a range takes in all starts and ends of one instant
+    sweep = Window.partitionBy("PULocationID", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     days = (
         events.withColumn("running", F.sum("n").over(sweep))
         .groupBy("PULocationID", "day")
@@ -505,14 +506,15 @@ def concurrent_trips(trips: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("PULocationID").orderBy("day")
     carried = F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     days = days.withColumn("carried", carried).withColumn("next_day", F.lead("day").over(by_day))
+    # days on which no trip starts or ends keep the number that the day before them leaves under way
+    left = F.col("carried") + F.col("n")
+    last = F.coalesce(F.when(left > 0, F.date_sub("next_day", 1)), F.col("day"))
+    days = days.select("*", left.alias("left"), F.explode(F.sequence("day", last)).alias("on"))
+    midnight, later = F.col("on").cast("timestamp_ntz"), F.col("on") > F.col("day")
     at_midnight = (F.col("first") > midnight) & (F.col("peak.fewer") >= 0)
-    swept = days.select(
+    return days.select(
         "PULocationID",
-        "day",
-        (F.col("carried") - F.when(at_midnight, 0).otherwise(F.col("peak.fewer"))).alias("peak_trips"),
-        F.when(at_midnight, midnight).otherwise(F.col("peak.at")).alias("peak_at"),
+        F.col("on").alias("day"),
+        F.when(later, F.col("left")).otherwise(F.col("carried") - F.when(at_midnight, 0).otherwise(F.col("peak.fewer"))).alias("peak_trips"),
+        F.when(later | at_midnight, midnight).otherwise(F.col("peak.at")).alias("peak_at"),
     ).where("peak_trips > 0")
-    left = F.col("carried") + F.col("n")
-    between = days.where((left > 0) & (F.date_diff("next_day", "day") > 1))
-    between = between.select("PULocationID", left.alias("peak_trips"), F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_day", 1))).alias("day"))
-    return swept.unionByName(between.withColumn("peak_at", midnight).select(swept.columns))
