@@ -31,6 +31,7 @@ from tripline.llm import (
 )
 from pyspark.sql import functions as F
 
+from tripline.llm.text import words
 from tripline.session import checkpoint_root, checkpointed
 
 
@@ -178,6 +179,20 @@ def test_fingerprints_of_short_texts(spark):
     assert np.mean(errors) < 0.1 and np.mean([e > 0.2 for e in errors]) < 0.1
 
 
+def test_words_work_out_their_text_once(spark):
+    texts = [*ODD_TEXTS, "\n a  b\r\n", "\u00a0A\u2003b c\u00a0"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", words(F.lower("text")).alias("found"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+    assert [r.found for r in df.collect()] == [None if t is None else WORD.findall(t.lower()) for t in texts]
+
+
+def test_resemblance_unites_hashes_once(spark):
+    rows = [([], []), ([], [1]), ([1, 1, 2], [2]), (None, [1]), ([], None), (None, None)]
+    df = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>").select(fingerprints.resemblance("a", "b").alias("share"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("array_union(") == 1
+    assert [r[0] for r in df.collect()] == [1, 0, 0.5, None, None, None]
+
+
 def test_fingerprints_merge_and_contain(spark):
     words = [f"w{i}" for i in range(3000)]
     row = (" ".join(words), " ".join(words[:600]), " ".join(words[600:]), "")
